@@ -15,16 +15,16 @@ SELECT batch_id,
        CAST(epoch(now()) AS BIGINT) AS report_time,
        'test' AS tenant,
        CAST(sum(n) AS BIGINT) AS footfall,
-       CAST(count_if(dwell IS NOT NULL AND avg_power > -65) AS BIGINT) AS entered,
+       CAST(count(*) FILTER (WHERE dwell IS NOT NULL AND avg_power > -65) AS BIGINT) AS entered,
        coalesce(avg(CASE WHEN max_gap > 3600 THEN max_gap END), -1.0) AS avg_revisit_gap,
-       CAST(count_if(max_gap > 3600) AS BIGINT) AS returning_visitors,
-       CAST(count_if(dwell IS NOT NULL AND avg_power > -65) - count_if(max_gap > 3600) AS BIGINT) AS new_visitors,
+       CAST(count(*) FILTER (WHERE max_gap > 3600) AS BIGINT) AS returning_visitors,
+       CAST(count(*) FILTER (WHERE dwell IS NOT NULL AND avg_power > -65) - count(*) FILTER (WHERE max_gap > 3600) AS BIGINT) AS new_visitors,
        coalesce(avg(dwell), 0.0) AS avg_dwell,
-       CAST(count_if(dwell <= 120) AS BIGINT) AS bounced,
-       CAST(count_if(dwell >= 1800) AS BIGINT) AS deep_visits,
-       CAST(count_if(max_gap > 3600 AND max_gap <= 129600) AS BIGINT) AS high_activity,
-       CAST(count_if(max_gap > 129600 AND max_gap <= 691200) AS BIGINT) AS mid_activity,
-       CAST(count_if(max_gap > 691200 AND max_gap <= 2678400) AS BIGINT) AS low_activity,
-       CAST(count_if(max_gap > 2678400) AS BIGINT) AS dormant
+       CAST(count(*) FILTER (WHERE dwell <= 120) AS BIGINT) AS bounced,
+       CAST(count(*) FILTER (WHERE dwell >= 1800) AS BIGINT) AS deep_visits,
+       CAST(count(*) FILTER (WHERE max_gap > 3600 AND max_gap <= 129600) AS BIGINT) AS high_activity,
+       CAST(count(*) FILTER (WHERE max_gap > 129600 AND max_gap <= 691200) AS BIGINT) AS mid_activity,
+       CAST(count(*) FILTER (WHERE max_gap > 691200 AND max_gap <= 2678400) AS BIGINT) AS low_activity,
+       CAST(count(*) FILTER (WHERE max_gap > 2678400) AS BIGINT) AS dormant
 FROM j
 GROUP BY batch_id
