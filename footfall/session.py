@@ -8,10 +8,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def local_session(app_name: str = "footfall", cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
+def local_session(
+    app_name: str = "footfall",
+    cores: int = 8,
+    shuffle_partitions: int = 8,
+    checkpoint_dir: str | None = None,
+) -> SparkSession:
     """A local session configured like the cluster jobs expect (UTC, AQE on, no UI)."""
+    builder = SparkSession.builder
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     return (
-        SparkSession.builder.master(f"local[{cores}]")
+        builder.master(f"local[{cores}]")
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
@@ -42,10 +50,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running footfall jobs")
-    root = tempfile.mkdtemp(prefix="footfall-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="footfall-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

@@ -34,11 +34,8 @@ def sf_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session("footfall-tests")
+    session = local_session("footfall-tests", checkpoint_dir=tempfile.mkdtemp(prefix="footfall-tests-"))
     session.sparkContext.setLogLevel("ERROR")
-    root = tempfile.mkdtemp(prefix="footfall-tests-")
-    session.conf.set("spark.checkpoint.dir", root)
-    session.sparkContext.setCheckpointDir(root)
     yield session
     session.stop()
 
