@@ -36,26 +36,15 @@ def sighting_project(spark: SparkSession, payloads: DataFrame) -> DataFrame:
 
 def repeated_payloads(payloads: DataFrame) -> DataFrame:
     """Bodies (compared byte for byte) held by at least two distinct payload ids."""
-    per_id = (
-        payloads.where(F.col("body").isNotNull() & (F.trim("body") != ""))
-        .groupBy("body", "payload_id")
-        .agg(
-            F.count(F.lit(1)).alias("_rows"),
-            F.min("gateway_id").alias("_gw_lo"),
-            F.max("gateway_id").alias("_gw_hi"),
-            F.min("fetched_at").alias("_first"),
-            F.max("fetched_at").alias("_last"),
-            F.collect_set("gateway_id").alias("_gws"),
-        )
-    )
     return (
-        per_id.groupBy("body")
+        payloads.where(F.col("body").isNotNull() & (F.trim("body") != ""))
+        .groupBy("body")
         .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.sum("_rows").cast("long").alias("rows"),
-            F.size(F.array_distinct(F.flatten(F.collect_list("_gws")))).cast("long").alias("gateways"),
-            F.min("_first").alias("first_fetched_at"),
-            F.max("_last").alias("last_fetched_at"),
+            F.count_distinct("payload_id").alias("copies"),
+            F.count(F.lit(1)).alias("rows"),
+            F.count_distinct("gateway_id").alias("gateways"),
+            F.min("fetched_at").alias("first_fetched_at"),
+            F.max("fetched_at").alias("last_fetched_at"),
         )
         .where(F.col("copies") >= 2)
     )
