@@ -125,6 +125,7 @@ def batch_profiles(
     history: DataFrame,
     requests: DataFrame,
     slice_seconds: int = DEFAULT_SLICE_SECONDS,
+    only_requested: bool = False,
 ) -> DataFrame:
     """Profile of each requested (client, batch_id) over the samples stored in batches up to it.
 
@@ -139,8 +140,14 @@ def batch_profiles(
     A request then takes, per slice, the newest version not after its batch
     and merges the slice summaries in time order. Work per device grows with
     its number of slices and batches, not with its number of samples.
+
+    ``only_requested`` first keeps the history of requested devices only,
+    which pays off when few devices are asked for (one streaming micro-batch).
     """
-    h = usable(history).select("client", "time", "power", "batch_id").withColumn("_slice", time_slice("time", slice_seconds))
+    h = usable(history).select("client", "time", "power", "batch_id")
+    if only_requested:
+        h = h.join(requests.select("client").distinct(), "client", "left_semi")
+    h = h.withColumn("_slice", time_slice("time", slice_seconds))
     cells = (
         h.repartition("client", "_slice")
         .groupBy("client", "_slice", "time", "batch_id")
@@ -240,19 +247,26 @@ def kpi_series(
     tenant: str = "test",
     report_time: Column | int | None = None,
     slice_seconds: int = DEFAULT_SLICE_SECONDS,
+    only_requested: bool = False,
 ) -> DataFrame:
     """One KPI row per roster batch_id, each judged against history stored up to that batch."""
     listed = roster_counts(roster, ["batch_id"])
-    profiles = series_profiles(listed, history, gap_mode, slice_seconds)
+    profiles = series_profiles(listed, history, gap_mode, slice_seconds, only_requested)
     return kpi_rows(listed, profiles, ["batch_id"], ["client", "batch_id"], th, tenant, report_time)
 
 
-def series_profiles(listed: DataFrame, history: DataFrame, gap_mode: str, slice_seconds: int) -> DataFrame:
+def series_profiles(
+    listed: DataFrame,
+    history: DataFrame,
+    gap_mode: str,
+    slice_seconds: int,
+    only_requested: bool = False,
+) -> DataFrame:
     """Profiles of every listed (client, batch_id) under the chosen gap mode."""
     if gap_mode not in GAP_MODES:
         raise ValueError(f"gap_mode must be one of {GAP_MODES}")
     requests = listed.where(F.col("client").isNotNull()).select("client", "batch_id").distinct()
-    profiles = batch_profiles(history, requests, slice_seconds)
+    profiles = batch_profiles(history, requests, slice_seconds, only_requested)
     if gap_mode == "pair_count":
         legacy = legacy_batch_gaps(history, listed, slice_seconds)
         profiles = profiles.drop("max_gap").join(legacy, ["client", "batch_id"], "left")

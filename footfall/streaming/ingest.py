@@ -78,7 +78,7 @@ def report_days(
     r = roster.withColumn("batch_id", _day_number())
     h = history.withColumn("batch_id", _day_number())
     listed = roster_counts(r, ["batch_id"])
-    profiles = series_profiles(listed, h, "consecutive", slice_seconds)
+    profiles = series_profiles(listed, h, "consecutive", slice_seconds, only_requested=True)
     rows = kpi_rows(listed, profiles, ["batch_id"], ["client", "batch_id"], th, tenant)
     return rows.select(
         F.date_add(F.lit("1970-01-01").cast("date"), F.col("batch_id").cast("int")).alias("batch_day"),
