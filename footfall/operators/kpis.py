@@ -147,21 +147,10 @@ def batch_profiles(
     h = usable(history).select("client", "time", "power", "batch_id")
     if only_requested:
         h = h.join(requests.select("client").distinct(), "client", "left_semi")
-    h = h.withColumn("_slice", time_slice("time", slice_seconds))
-    cells = (
-        h.repartition("client", "_slice")
-        .groupBy("client", "_slice", "time", "batch_id")
-        .agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.sum("power").alias("_sp"),
-            F.count("power").alias("_cp"),
-        )
-    )
-
-    per_batch = cells.groupBy("client", "batch_id").agg(
-        F.sum("_n").alias("_n"),
-        F.sum("_sp").alias("_sp"),
-        F.sum("_cp").alias("_cp"),
+    per_batch = h.groupBy("client", "batch_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("power").alias("_sp"),
+        F.count("power").alias("_cp"),
         F.min("time").alias("_lo"),
         F.max("time").alias("_hi"),
         F.lit(0).alias("_req"),
@@ -183,13 +172,23 @@ def batch_profiles(
         .drop("_req")
     )
 
-    seconds = cells.groupBy("client", "_slice", "time").agg(F.min("batch_id").alias("_stored"))
-    versions = seconds.select("client", "_slice", F.col("_stored").alias("_v")).distinct()
+    # One shuffle on (device, slice); every later step of the gap keeps that partitioning.
+    seconds = (
+        h.withColumn("_slice", time_slice("time", slice_seconds))
+        .repartition("client", "_slice")
+        .groupBy("client", "_slice", "time")
+        .agg(F.min("batch_id").alias("_stored"))
+    )
+    in_slice = Window.partitionBy("client", "_slice")
+    versions = seconds.withColumn("_versions", F.collect_set("_stored").over(in_slice)).select(
+        "client",
+        "_slice",
+        "time",
+        F.explode(F.filter("_versions", lambda v: v >= F.col("_stored"))).alias("_v"),
+    )
     in_version = Window.partitionBy("client", "_slice", "_v").orderBy("time")
     slice_versions = (
-        seconds.join(versions, ["client", "_slice"])
-        .where(F.col("_stored") <= F.col("_v"))
-        .withColumn("_step", F.col("time") - F.lag("time").over(in_version))
+        versions.withColumn("_step", F.col("time") - F.lag("time").over(in_version))
         .groupBy("client", "_slice", "_v")
         .agg(F.min("time").alias("_lo"), F.max("time").alias("_hi"), F.max("_step").alias("_inner"))
     )
