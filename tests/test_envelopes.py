@@ -95,4 +95,4 @@ def test_ingest_rerun_replaces_rows(spark, payloads, tmp_path):
     assert spark.read.parquet(paths[0]).count() == 2
     assert spark.read.parquet(paths[1]).count() == 2
     q = spark.read.parquet(paths[2])
-    assert q.count() == 8 and q.where("body IS NOT NULL").count() == 7
+    assert q.count() == 9 and q.where("body IS NOT NULL").count() == 8
