@@ -95,3 +95,20 @@ def payload_quarantine(spark: SparkSession, folder: str) -> DataFrame:
         bad.select("payload_id", "gateway_id", "fetched_at", "reason", "body", "batch_id"), path, ["batch_id"]
     )
     return spark.read.parquet(path).select("payload_id", "gateway_id", "fetched_at", "reason")
+
+
+def history_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the signal samples of every usable landed body to a history table partitioned by ingest batch.
+
+    Written twice, as a retried batch would be; partitions are replaced, so the
+    table read back holds each sample once.
+    """
+    path = scratch_path(spark, "history_append")
+    keep = ["payload_id", "fetched_at", "batch_id"]
+    for _ in range(2):
+        parsed = envelopes.parse_envelopes(_payloads(spark, folder).withColumn("batch_id", ingest_batch_number()))
+        samples = envelopes.flatten_feed(parsed, "power", keep)
+        overwrite_partitions(
+            samples.select("sniffer", "client", "power", "time", "payload_id", "element_no", "batch_id"), path, ["batch_id"]
+        )
+    return spark.read.parquet(path).select("sniffer", "client", "power", "time", "batch_id")

@@ -248,3 +248,70 @@ def visit_dwell_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 def vendor_device_mix(spark: SparkSession, folder: str) -> DataFrame:
     return vendors.vendor_device_mix(_history(spark, folder), read_table(spark, folder, OUI))
+
+
+# Single metrics of the KPI series: each is one aggregate of the report, per roster batch.
+
+
+def _metric(spark: SparkSession, folder: str, metric: str) -> DataFrame:
+    return kpi_series(spark, folder).select("batch_id", metric)
+
+
+def kpi_footfall(spark: SparkSession, folder: str) -> DataFrame:
+    """Roster rows per batch, repeats and unknown devices included."""
+    return _metric(spark, folder, "footfall")
+
+
+def kpi_entered(spark: SparkSession, folder: str) -> DataFrame:
+    """Profiled roster devices per batch whose mean signal is above the entry threshold."""
+    return _metric(spark, folder, "entered")
+
+
+def kpi_avg_revisit_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean longest absence of returning devices per batch; -1.0 when none returned."""
+    return _metric(spark, folder, "avg_revisit_gap")
+
+
+def kpi_returning(spark: SparkSession, folder: str) -> DataFrame:
+    """Returning visitors per batch."""
+    return _metric(spark, folder, "returning_visitors")
+
+
+def kpi_new(spark: SparkSession, folder: str) -> DataFrame:
+    """Entered minus returning per batch; may be negative."""
+    return _metric(spark, folder, "new_visitors")
+
+
+def kpi_avg_dwell(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean dwell of profiled roster devices per batch; 0.0 when none."""
+    return _metric(spark, folder, "avg_dwell")
+
+
+def kpi_bounced(spark: SparkSession, folder: str) -> DataFrame:
+    """Bounces per batch."""
+    return _metric(spark, folder, "bounced")
+
+
+def kpi_deep_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Deep visits per batch."""
+    return _metric(spark, folder, "deep_visits")
+
+
+def kpi_high_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Returning devices per batch whose longest absence is at most 36 hours."""
+    return _metric(spark, folder, "high_activity")
+
+
+def kpi_mid_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Returning devices per batch away longest for over 36 hours, up to 8 days."""
+    return _metric(spark, folder, "mid_activity")
+
+
+def kpi_low_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Returning devices per batch away longest for over 8 days, up to 31 days."""
+    return _metric(spark, folder, "low_activity")
+
+
+def kpi_dormant(spark: SparkSession, folder: str) -> DataFrame:
+    """Returning devices per batch once away for more than 31 days."""
+    return _metric(spark, folder, "dormant")
