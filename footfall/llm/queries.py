@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import block_naming, slot_sharding, source_mixing
+from footfall.llm import block_naming, byte_bpe, slot_sharding, source_mixing, tensored_minhash, weighted_fingerprints
 from footfall.session import scratch_path
 
 
+#: The vocabulary file that documents are encoded with.
+RANKS = "byte_bpe_multi_50k.tiktoken"
+
+
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
@@ -27,3 +33,19 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the words that a mix of one and a half times the corpus takes from it."""
     mix = source_mixing.mix_sources(documents(spark, folder), carry=["doc_id"])
     return mix.select("document.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their three-word shingles."""
+    return tensored_minhash.near_copies(documents(spark, folder), shingle_words=3, percent=85)
+
+
+def token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts and digests of every document's tokens and of what they decode to."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], RANKS)
+    return byte_bpe.token_digests(byte_bpe.encode_texts(documents(spark, folder), ranks), ranks)
+
+
+def edit_likeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and how alike it is to an edited version and to the next one."""
+    return weighted_fingerprints.edit_likeness(documents(spark, folder))
