@@ -3,11 +3,23 @@
 from __future__ import annotations
 
 import os
+import secrets
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import block_naming, byte_bpe, slot_sharding, source_mixing, tensored_minhash, weighted_fingerprints
+from footfall.llm import (
+    block_naming,
+    byte_bpe,
+    quality_pu,
+    slot_sharding,
+    source_mixing,
+    surrogates,
+    tensored_minhash,
+    toxicity_grammar,
+    weighted_fingerprints,
+)
+from footfall.llm.labelled import fold
 from footfall.session import scratch_path
 
 
@@ -49,3 +61,34 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 def edit_likeness(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and how alike it is to an edited version and to the next one."""
     return weighted_fingerprints.edit_likeness(documents(spark, folder))
+
+
+def labels(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/labels.parquet")
+
+
+def _judged(scores: DataFrame, held_out: Column) -> DataFrame:
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, by a model that saw no label of the held-out fifth."""
+    docs, held_out = documents(spark, folder), fold("doc_id", 5) == 0
+    model = quality_pu.train(docs.where(~held_out), labels(spark, folder).where(~held_out))
+    return _judged(quality_pu.score_documents(docs, model), held_out)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, by a grammar that saw no label of the held-out quarter."""
+    docs, held_out = documents(spark, folder), fold("doc_id", 4) == 2
+    stems = toxicity_grammar.learn_stems(docs, labels(spark, folder).where(~held_out))
+    return _judged(toxicity_grammar.score_documents(docs, stems), held_out)
+
+
+def without_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with surrogates in place of personal data and secrets.
+
+    SURROGATE_KEY keeps surrogates the same from run to run; unset, each run draws its own key.
+    """
+    key = os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
+    return surrogates.replace_personal_data(documents(spark, folder).select("doc_id", "text"), key).select("doc_id", "n_replaced", "text")

@@ -18,7 +18,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.llm.components import components
@@ -26,10 +27,13 @@ from footfall.llm.shingles import mix, shingle_sets
 from footfall.llm.tables import stored
 
 WIDTH, DEPTH = 10, 3
-PIVOTS = 4
+PIVOTS = 8
 SMALL_BUCKET = 64
 _SEEDS = mix(np.arange(1, 2 * WIDTH * DEPTH + 1, dtype=np.uint64))
 _CHUNK = 1 << 16
+#: Bits of the filter that finds the texts to compare; beyond some 50 million such texts it lets others through as well.
+FILTER_BITS = 1 << 27
+_PART_BITS = 1 << 15
 
 
 def _minima(shingles: np.ndarray) -> np.ndarray:
@@ -67,10 +71,28 @@ def _sketch(width: int):
     return run
 
 
-def _full_sets(width: int):
+def _id_filter(ids: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size with a bit set for each id's hash."""
+    spot = ids.select(_spot("id").alias("spot"))
+    parts = spot.groupBy(F.floor(F.col("spot") / _PART_BITS).alias("part")).agg(F.bitmap_construct_agg(F.col("spot") % _PART_BITS).alias("bits"))
+    bitmap = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
+    for part, bits in parts.toLocalIterator():
+        bitmap[part * _PART_BITS // 8 : (part + 1) * _PART_BITS // 8] = np.frombuffer(bits, dtype=np.uint8)
+    return bitmap
+
+
+def _spot(id_col: str) -> Column:
+    return F.pmod(F.xxhash64(id_col), F.lit(FILTER_BITS))
+
+
+def _full_sets(width: int, bitmap: Broadcast):
+    """(high, low, shingles) of all texts whose ids pass the bitmap, and of a few others."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = list(shingle_sets(batch.column(0), width))
+            spot = batch.column(0).to_numpy()
+            wanted = (bitmap.value[spot >> 3] >> (spot & 7).astype(np.uint8)) & 1
+            sets = list(shingle_sets(batch.column(1).filter(pa.array(wanted.astype(bool))), width))
             ids = [_set_id(s) for s in sets]
             high, low = pa.array([i[0] for i in ids], pa.int64()), pa.array([i[1] for i in ids], pa.int64())
             yield pa.RecordBatch.from_arrays([high, low, pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["high", "low", "shingles"])
@@ -111,8 +133,9 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame, width: in
     """The pairs whose full shingle sets reach the similarity."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
     wanted = stored(wanted.join(classes.select("class", "id", "high", "low"), "class"), "compared-classes")
-    bodies = texts.join(wanted.select("id").distinct(), "id", "left_semi").select("text")
-    sets = bodies.mapInArrow(_full_sets(width), "high long, low long, shingles array<long>")
+    # Each task picks out the texts it needs by a small bitmap, so that no text crosses the network.
+    bitmap = texts.sparkSession.sparkContext.broadcast(_id_filter(wanted))
+    sets = texts.select(_spot("id"), "text").mapInArrow(_full_sets(width, bitmap), "high long, low long, shingles array<long>")
     sets = stored(sets.join(wanted, ["high", "low"]).dropDuplicates(["class"]).select("class", "shingles"), "shingle-sets")
     both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
     common = F.size(F.array_intersect("left", "right"))
