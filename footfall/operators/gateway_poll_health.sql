@@ -1,6 +1,6 @@
 -- Per gateway: bodies landed, usable, set aside, fetch range and longest silence between distinct fetches.
 WITH p AS (SELECT gateway_id, fetched_at,
-                  CASE WHEN body IS NULL OR trim(body) = '' THEN false
+                  CASE WHEN body IS NULL OR NOT regexp_matches(body, '\S') THEN false
                        WHEN NOT json_valid(body) THEN false
                        WHEN json_type(body) <> 'OBJECT' THEN false
                        WHEN json_type(body, '$.client') IS DISTINCT FROM 'ARRAY' THEN false

@@ -37,7 +37,7 @@ def sighting_project(spark: SparkSession, payloads: DataFrame) -> DataFrame:
 def repeated_payloads(payloads: DataFrame) -> DataFrame:
     """Bodies (compared byte for byte) held by at least two distinct payload ids."""
     return (
-        payloads.where(F.col("body").isNotNull() & (F.trim("body") != ""))
+        payloads.where(F.col("body").isNotNull() & (F.col("body").rlike(r"\S")))
         .groupBy("body")
         .agg(
             F.count_distinct("payload_id").alias("copies"),

@@ -1,6 +1,6 @@
 -- Per feed: object elements of usable bodies and fields NULL after conversion.
 WITH v AS (SELECT payload_id, body FROM payloads
-           WHERE body IS NOT NULL AND trim(body) <> '' AND json_valid(body) AND json_type(body) = 'OBJECT'
+           WHERE body IS NOT NULL AND regexp_matches(body, '\S') AND json_valid(body) AND json_type(body) = 'OBJECT'
              AND json_type(body, '$.client') = 'ARRAY' AND json_type(body, '$.power') = 'ARRAY'),
 e AS (SELECT 'client' AS feed, json_extract(body, '$.client[' || i || ']') AS x
       FROM (SELECT body, unnest(range(CAST(json_array_length(body, '$.client') AS BIGINT))) AS i FROM v) a

@@ -1,7 +1,7 @@
 -- Signal samples of every usable landed body, stored once per sample under its daily ingest batch.
 SELECT sniffer, client, power, time, batch_id FROM (
 WITH v AS (SELECT payload_id, CAST(floor((epoch(fetched_at) - 1772323200) / 86400) AS BIGINT) AS batch_id, body FROM payloads
-           WHERE body IS NOT NULL AND trim(body) <> '' AND json_valid(body) AND json_type(body) = 'OBJECT'
+           WHERE body IS NOT NULL AND regexp_matches(body, '\S') AND json_valid(body) AND json_type(body) = 'OBJECT'
              AND json_type(body, '$.client') = 'ARRAY' AND json_type(body, '$.power') = 'ARRAY'),
 e AS (SELECT payload_id, batch_id, unnest(range(CAST(json_array_length(body, '$.power') AS BIGINT))) AS i, body FROM v),
 el AS (SELECT payload_id, batch_id, i, json_extract(body, '$.power[' || i || ']') AS x FROM e)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.columns import storage_day
 from footfall.operators import payload_audits
-from footfall.plans.tables import overwrite_partitions
+from footfall.plans.tables import merge_partitions, overwrite_partitions
 from footfall.session import scratch_path
 from footfall.sources import envelopes
 from footfall.sources.tables import GATEWAYS, PAYLOADS, read_table
@@ -59,19 +59,19 @@ def ingest_payloads(payloads: DataFrame, history: str, roster: str, quarantine:
 
     power elements go to ``history``, client elements to ``roster`` (the
     staging table), unusable bodies with their reason and raw body to
-    ``quarantine``. Partitions are replaced, so re-running the same input
-    replaces its rows instead of doubling them. Bodies are parsed once.
+    ``quarantine``. Payloads that were ingested before are replaced, so re-running
+    an input doesn't double it, and other payloads of the same days stay. Bodies are parsed once.
     """
     parsed = envelopes.parse_envelopes(payloads.withColumn("batch_id", ingest_batch_number())).persist()
     try:
         keep = ["payload_id", "fetched_at", "batch_id"]
         cols = [*keep[:2], "element_no", "sniffer", "client", "power", "time", "batch_id"]
-        overwrite_partitions(envelopes.flatten_feed(parsed, "power", keep).select(*cols), history, ["batch_id"])
-        overwrite_partitions(envelopes.flatten_feed(parsed, "client", keep).select(*cols), roster, ["batch_id"])
+        merge_partitions(envelopes.flatten_feed(parsed, "power", keep).select(*cols), history, ["batch_id"], "payload_id", parsed)
+        merge_partitions(envelopes.flatten_feed(parsed, "client", keep).select(*cols), roster, ["batch_id"], "payload_id", parsed)
         bad = parsed.where(F.col("reason").isNotNull()).select(
             "payload_id", "gateway_id", "fetched_at", "reason", "body", "batch_id"
         )
-        overwrite_partitions(bad, quarantine, ["batch_id"])
+        merge_partitions(bad, quarantine, ["batch_id"], "payload_id", parsed)
     finally:
         parsed.unpersist()
 

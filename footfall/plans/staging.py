@@ -37,22 +37,24 @@ def drain_staging(
     tables: dict[str, str | None] | None = None,
     parts: int = 8,
 ) -> DataFrame:
-    """Copy each staged table to ``durable_root/<table>`` and then empty it.
+    """Copy each staged table to a new folder ``durable_root/<table>/drain=<id>`` and then empty it.
 
     Writers must be paused for the drain. Each table is read in parallel by
     key ranges and written as Parquet; it is emptied only after its copy has
-    been written and counted back. A failing table is reported and does not
-    stop the others. Returns one row per table: table_name, rows_copied,
+    been written and holds as many rows. Earlier drains stay. A failing table is
+    reported and does not stop the others. Returns one row per table: table_name, rows_copied,
     rows_left.
     """
     tables = dict(STAGED_TABLES if tables is None else tables)
     report = []
     for name, key in tables.items():
-        target = f"{durable_root}/{name}"
+        target = f"{durable_root}/{name}/drain={uuid.uuid4().hex[:12]}"
         try:
             staged = read_in_ranges(spark, store, name, key, parts)
-            staged.write.mode("overwrite").parquet(target)
-            copied = spark.read.parquet(target).count()
+            staged.write.parquet(target)
+            copied, expected = spark.read.parquet(target).count(), store.read(spark, name).count()
+            if copied != expected:
+                raise RuntimeError(f"{target} holds {copied} of {expected} rows")
             store.truncate(spark, name)
             left = store.read(spark, name).count()
             report.append((name, copied, left))

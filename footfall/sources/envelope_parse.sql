@@ -1,6 +1,6 @@
 -- Per payload row: usable envelope or not, and both array lengths when usable.
 WITH p AS (SELECT payload_id, body,
-                  CASE WHEN body IS NULL OR trim(body) = '' THEN false
+                  CASE WHEN body IS NULL OR NOT regexp_matches(body, '\S') THEN false
                        WHEN NOT json_valid(body) THEN false
                        WHEN json_type(body) <> 'OBJECT' THEN false
                        WHEN json_type(body, '$.client') IS DISTINCT FROM 'ARRAY' THEN false

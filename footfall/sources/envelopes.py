@@ -58,14 +58,19 @@ def parse_envelopes(payloads: DataFrame, body: str = "body") -> DataFrame:
     malformed (not JSON), not_object, missing_array (a field absent),
     not_array (a field present but not an array).
     """
-    parsed = payloads.withColumn("_doc", F.when(F.trim(F.col(body)) != "", F.try_parse_json(F.col(body))))
+    # Parsed as the first of two elements, a body with anything after its document gives more or none.
+    pair = _as_array(F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit(",0]"))))
+    blank = F.col(body).rlike(r"^\s*$")
+    # One row from an array of one: filters stay above it, so each body is parsed once.
+    parsed = payloads.select("*", F.inline(F.array(F.struct(F.when(~blank, pair).alias("_pair")))))
+    parsed = parsed.withColumn("_doc", F.when(F.size("_pair") == 2, F.get("_pair", F.lit(0))))
     parsed = parsed.withColumn("_obj", _as_object(F.col("_doc")))
     has_c = F.map_contains_key("_obj", "client")
     has_p = F.map_contains_key("_obj", "power")
     arr_c = _as_array(F.col("_obj")["client"])
     arr_p = _as_array(F.col("_obj")["power"])
     reason = (
-        F.when(F.col(body).isNull() | (F.trim(F.col(body)) == ""), F.lit("empty"))
+        F.when(F.col(body).isNull() | blank, F.lit("empty"))
         .when(F.col("_doc").isNull(), F.lit("malformed"))
         .when(F.col("_obj").isNull(), F.lit("not_object"))
         .when(~has_c | ~has_p, F.lit("missing_array"))
@@ -75,7 +80,7 @@ def parse_envelopes(payloads: DataFrame, body: str = "body") -> DataFrame:
         parsed.withColumn("reason", reason)
         .withColumn("_client", F.when(F.col("reason").isNull(), arr_c))
         .withColumn("_power", F.when(F.col("reason").isNull(), arr_p))
-        .drop("_doc", "_obj")
+        .drop("_pair", "_doc", "_obj")
     )
 
 

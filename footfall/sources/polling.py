@@ -15,6 +15,7 @@ and reported with their error instead of stopping the other endpoints.
 
 from __future__ import annotations
 
+import http.client
 import json
 import time
 import urllib.error
@@ -64,7 +65,7 @@ def fetch(url: str | None, retries: int = 2, pause: float = 0.5, timeout: float
                     "error": None, "attempts": attempt, "body": body}
         except urllib.error.HTTPError as exc:
             error, status = f"HTTP {exc.code}", exc.code
-        except (urllib.error.URLError, OSError, ValueError) as exc:
+        except (urllib.error.URLError, http.client.HTTPException, OSError, ValueError) as exc:
             error = f"{type(exc).__name__}: {exc}"
         if attempt <= retries:
             time.sleep(pause)

@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from footfall.config import DEFAULT_SLICE_SECONDS, DEFAULT_THRESHOLDS, Thresholds
 from footfall.functions.columns import utc_day
 from footfall.operators.kpis import KPI_METRICS, kpi_rows, roster_counts, series_profiles
-from footfall.plans.tables import append_new_keys, empty_table, overwrite_partitions, read_or_empty
+from footfall.plans.tables import empty_table, overwrite_partitions, read_or_empty
 from footfall.sources.envelopes import PAYLOAD_SCHEMA, flatten_feed, parse_envelopes
 
 HISTORY_SCHEMA = (
@@ -119,12 +119,14 @@ def ingest_batch(
         )
         roster.write.mode("overwrite").parquet(tables.roster_stage)
         staged = spark.read.schema(ROSTER_SCHEMA).parquet(tables.roster_stage)
-        if not staged.isEmpty():
+        rosters = f"{tables.roster_stage}-days"
+        overwrite_partitions(staged.withColumn("epoch", F.lit(epoch_id).cast("long")), rosters, ["batch_day", "epoch"])
+        # What arrives late changes the rows of its day and of all later ones.
+        first_day = parsed.agg(F.min("batch_day")).first()[0]
+        if first_day is not None:
+            whole = read_or_empty(spark, rosters, ROSTER_SCHEMA).where(F.col("batch_day") >= F.lit(first_day))
             history = read_or_empty(spark, tables.history, HISTORY_SCHEMA)
-            days = [r[0] for r in staged.select("batch_day").distinct().collect()]
-            history = history.where(F.col("batch_day") <= F.lit(max(days)))
-            kpis = report_days(staged, history, th, tenant)
-            append_new_keys(kpis, tables.kpi_sink, ["batch_day"], KPI_SINK_SCHEMA)
+            overwrite_partitions(report_days(whole, history, th, tenant), tables.kpi_sink, ["batch_day"])
         empty_table(spark, tables.roster_stage, ROSTER_SCHEMA)
     finally:
         parsed.unpersist()

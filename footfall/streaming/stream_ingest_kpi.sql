@@ -1,6 +1,6 @@
 -- KPI row per UTC fetch day: roster = client elements of the day, history = power elements of days up to it.
 WITH v AS (SELECT payload_id, CAST(timezone('UTC', fetched_at) AS DATE) AS batch_day, body FROM payloads
-           WHERE body IS NOT NULL AND trim(body) <> '' AND json_valid(body) AND json_type(body) = 'OBJECT'
+           WHERE body IS NOT NULL AND regexp_matches(body, '\S') AND json_valid(body) AND json_type(body) = 'OBJECT'
              AND json_type(body, '$.client') = 'ARRAY' AND json_type(body, '$.power') = 'ARRAY'),
 ec AS (SELECT batch_day, json_extract(body, '$.client[' || i || ']') AS x
        FROM (SELECT batch_day, body, unnest(range(CAST(json_array_length(body, '$.client') AS BIGINT))) AS i FROM v) a),

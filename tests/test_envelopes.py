@@ -71,7 +71,7 @@ def test_reasons_match_duckdb_on_landed_payloads(spark):
     con = duck_for(folder)
     want = dict(
         con.execute(
-            """SELECT payload_id, CASE WHEN body IS NULL OR trim(body) = '' THEN 'empty'
+            """SELECT payload_id, CASE WHEN body IS NULL OR NOT regexp_matches(body, '\\S') THEN 'empty'
                  WHEN NOT json_valid(body) THEN 'malformed' WHEN json_type(body) <> 'OBJECT' THEN 'not_object'
                  WHEN json_extract(body, '$.client') IS NULL OR json_extract(body, '$.power') IS NULL THEN 'missing_array'
                  WHEN json_type(body, '$.client') <> 'ARRAY' OR json_type(body, '$.power') <> 'ARRAY' THEN 'not_array' END
@@ -96,3 +96,11 @@ def test_ingest_rerun_replaces_rows(spark, payloads, tmp_path):
     assert spark.read.parquet(paths[1]).count() == 2
     q = spark.read.parquet(paths[2])
     assert q.count() == 9 and q.where("body IS NOT NULL").count() == 8
+
+
+def test_bodies_with_text_after_the_document_or_only_white_space(spark):
+    # Made up for the test.
+    bodies = ['{"client":[],"power":[]} xyz', '{"client":[],"power":[]}{"client":[]}', " \n\t", '{"client":[],"power":[]}\n', "null", "[]"]
+    rows = spark.createDataFrame(list(enumerate(bodies)), "payload_id BIGINT, body STRING")
+    reasons = {r["payload_id"]: r["reason"] for r in envelopes.parse_envelopes(rows).collect()}
+    assert reasons == {0: "malformed", 1: "malformed", 2: "empty", 3: None, 4: "not_object", 5: "not_object"}

@@ -43,9 +43,11 @@ def test_drain_copies_then_empties(spark, tmp_path):
     assert set(report) == set(names[:4])
     for n in names[:4]:
         assert report[n]["rows_copied"] == frames[n].count() and report[n]["rows_left"] == 0
-        copy = spark.read.parquet(f"{tmp_path}/durable/{n}")
+        copy = spark.read.parquet(f"{tmp_path}/durable/{n}").drop("drain")
         assert copy.exceptAll(frames[n]).count() == 0 and frames[n].exceptAll(copy).count() == 0
     assert store.read(spark, "oui_vendors").count() == frames["oui_vendors"].count()
+    drain_staging(spark, store, f"{tmp_path}/durable")
+    assert spark.read.parquet(f"{tmp_path}/durable/signal_history").count() == frames["signal_history"].count()
 
 
 def test_report_table_gets_one_row_per_batch(spark, tmp_path):
