@@ -19,7 +19,7 @@ from footfall.llm.tables import stored
 
 #: Kinds of personal data, in the order in which they are tried at a place in the text.
 PATTERNS = {
-    "email": r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
+    "email": r"(?:\G|(?<![\w.+-]))[\w.+-]++@[\w-]+(?:\.[\w-]+)+",
     "access_key": r"\bAKIA[0-9A-Z]{16}\b",
     "hex_secret": r"\b[0-9a-f]{40}\b",
     "card": r"\b\d{16}\b",
@@ -28,7 +28,18 @@ PATTERNS = {
     "man": r"\b(?:Mr\.?|Herr|Monsieur|Señor|Господин) \p{Lu}\p{Ll}+",
     "woman": r"\b(?:Mrs\.?|Ms\.?|Frau|Madame|Señora|Госпожа) \p{Lu}\p{Ll}+",
 }
-ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+
+
+def _either(*kinds: str) -> str:
+    return "|".join(f"(?:{PATTERNS[kind]})" for kind in kinds)
+
+
+#: All kinds in one pattern. All but phone numbers start at a word or right after the last match, which spares most places in a text.
+ANY = (
+    rf"(?:\G|(?<!\w))(?:{_either('email')}"
+    rf"|(?=[0-9a-fA])(?:{_either('access_key', 'hex_secret', 'card', 'ip')})"
+    rf"|(?=[MHFSГ])(?:{_either('man', 'woman')}))|{_either('phone')}"
+)
 
 #: Syllables of surrogate names, by script, and their endings, by script and gender.
 SYLLABLES = {"latin": "ba de fi go lu ma ne ri so ta ve zo ka le mi no".split(), "cyrillic": "ба де фи го лу ма не ри со та ве зо ка ле ми но".split()}
@@ -119,20 +130,25 @@ def surrogates(values: DataFrame, key: str) -> DataFrame:
         taken = taken.unionByName(first.select("surrogate"))
 
 
-def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """All rows and columns, with surrogates in ``text_col`` and their number in ``n_replaced``.
 
     Null texts stay null and empty ones empty. Repeated rows and a value's every
-    mention, in any document, get the same surrogate.
+    mention, in any document, get the same surrogate. A column ``n_replaced`` of
+    ``docs`` is replaced. The texts are searched once; only those with a mention are
+    shuffled.
     """
     found = F.regexp_extract_all(F.col(text_col), F.lit(f"({ANY})"), F.lit(1))
-    mentions = stored(docs.select(F.col(id_col).alias("_id"), F.explode(F.array_distinct(found)).alias("value")), "mentions")
-    table = surrogates(mentions, key)
-    pairs = mentions.distinct().join(table, "value").groupBy("_id").agg(F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("_new"))
-    parts = F.split(F.col(text_col), ANY, -1)
-    new = F.transform(found, lambda v: F.element_at("_new", v))
-    text = F.array_join(F.zip_with(parts, new, lambda part, value: F.concat(part, F.coalesce(value, F.lit("")))), "")
-    touched = F.size(found) > 0
-    changed = docs.where(touched).join(pairs, F.col(id_col).eqNullSafe(F.col("_id")))
-    changed = changed.withColumn("n_replaced", F.size(found)).withColumn(text_col, text).select(*docs.columns, "n_replaced")
-    return changed.unionByName(docs.where(~F.coalesce(touched, F.lit(False))).withColumn("n_replaced", F.lit(0)))
+    docs = docs.drop("n_replaced")
+    searched = docs.select(F.struct(*docs.columns).alias("doc"), F.coalesce(found, F.array()).alias("found"))
+    searched = stored(searched.withColumn("row", F.monotonically_increasing_id()), "searched")
+    touched = F.size("found") > 0
+    mentions = searched.where(touched).select("row", F.explode(F.array_distinct("found")).alias("value"))
+    pairs = mentions.join(surrogates(mentions, key), "value")
+    new = pairs.groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("new"))
+    parts = F.split(F.col("doc")[text_col], ANY, -1)
+    put = F.concat(F.transform("found", lambda value: F.element_at("new", value)), F.array(F.lit("")))
+    text = F.array_join(F.flatten(F.zip_with(parts, put, lambda part, value: F.array(part, value))), "")
+    changed = searched.where(touched).join(new, "row").select(F.col("doc").withField(text_col, text).alias("doc"), "found")
+    whole = changed.unionByName(searched.where(~touched).select("doc", "found"))
+    return whole.select("doc.*", F.size("found").alias("n_replaced"))

@@ -149,3 +149,14 @@ def test_surrogates_are_consistent_and_distinct(spark):
     mail = new[0]["text"].split()[1]
     assert mail != "a.b@x.org" and new[1]["text"].startswith(mail + ", Mrs. ") and "Smith" not in new[1]["text"]
     assert new[2]["text"] != mail and [new[i]["text"] for i in (3, 4, 5)] == [None, "", "nothing here"]
+
+
+def test_surrogates_keep_other_columns_and_rows(spark):
+    # Made-up personal data.
+    rows = [(1, "a.b@x.org", "f", 5), (1, "call +1 (555) 010-2030, Mr. Smith9@x.org", "g", 5), (None, None, "h", 5), (None, "a.b@x.org", "i", 5)]
+    docs = spark.createDataFrame(rows, "doc_id INT, text STRING, found STRING, n_replaced INT")
+    new = {r["found"]: r for r in surrogates.replace_personal_data(docs, "key").collect()}
+    assert [new[k]["n_replaced"] for k in "fghi"] == [1, 3, 0, 1]
+    assert new["f"]["text"] == new["i"]["text"] != "a.b@x.org" and new["h"]["text"] is None
+    assert not any(part in new["g"]["text"] for part in ("555", "Smith", "9@x.org"))
+    assert surrogates.replace_personal_data(docs.limit(0), "key").count() == 0
