@@ -96,3 +96,24 @@ def merge_slices(slices: DataFrame, keys: Sequence[str]) -> DataFrame:
         .agg(F.max(F.greatest("_inner", "_cross")).alias("max_gap"))
         .where(F.col("max_gap").isNotNull())
     )
+
+
+def merge_stretches(parts: DataFrame, keys: Sequence[str], order: str, visit_gap: int) -> DataFrame:
+    """Merge summaries of consecutive stretches of time into one per key.
+
+    A summary holds the first and last time (_lo, _hi), the largest step between
+    neighbouring times (_inner, NULL for a single time) and the start of the last
+    visit (_tail), visits being more than ``visit_gap`` seconds apart. Merged
+    summaries can be merged again.
+    """
+    keys = list(keys)
+    step = F.col("_lo") - F.lag("_hi").over(Window.partitionBy(*keys).orderBy(order))
+    starts = F.when(F.col("_tail") > F.col("_lo"), F.col("_tail")).when(
+        F.col("_step").isNull() | (F.col("_step") > visit_gap), F.col("_lo")
+    )
+    return parts.withColumn("_step", step).groupBy(*keys).agg(
+        F.min("_lo").alias("_lo"),
+        F.max("_hi").alias("_hi"),
+        F.max(F.greatest("_inner", "_step")).alias("_inner"),
+        F.max(starts).alias("_tail"),
+    )

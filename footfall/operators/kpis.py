@@ -22,8 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.config import DEFAULT_SLICE_SECONDS, DEFAULT_THRESHOLDS, Thresholds
-from footfall.functions.ordering import merge_slices, time_slice
+from footfall.config import DEFAULT_SLICE_SECONDS, DEFAULT_THRESHOLDS, SECONDS_PER_DAY, Thresholds
+from footfall.functions.ordering import merge_stretches, time_slice
 from footfall.operators.profiles import device_profiles, legacy_max_gap, legacy_ranks, usable
 
 KPI_METRICS = [
@@ -130,16 +130,18 @@ def batch_profiles(
     """Profile of each requested (client, batch_id) over the samples stored in batches up to it.
 
     Returns client, batch_id, samples, first_time, last_time, dwell,
-    avg_power, max_gap for requests whose device has such samples.
+    avg_power, max_gap and last_visit_dwell for requests whose device has such
+    samples.
 
     Counts, sums and extremes are running totals over one row per
     (device, storage batch). The longest gap cannot be carried forward that
     way, since a late sample stored in a later batch can split an old gap. So
     each device's distinct seconds are cut into time slices, and each slice is
-    summarised once per storage batch that added seconds to it ("versions").
-    A request then takes, per slice, the newest version not after its batch
-    and merges the slice summaries in time order. Work per device grows with
-    its number of slices and batches, not with its number of samples.
+    summarised once per storage batch that added seconds to it ("versions");
+    the slices of a day are merged into versions of the day in the same way.
+    A request merges the one version per day that was valid at its batch. Work
+    per request therefore grows with the days on which its device was heard,
+    not with its samples, and the samples of a busy device spread over tasks.
 
     ``only_requested`` first keeps the history of requested devices only,
     which pays off when few devices are asked for (one streaming micro-batch).
@@ -172,35 +174,7 @@ def batch_profiles(
         .drop("_req")
     )
 
-    # One shuffle on (device, slice); every later step of the gap keeps that partitioning.
-    seconds = (
-        h.withColumn("_slice", time_slice("time", slice_seconds))
-        .repartition("client", "_slice")
-        .groupBy("client", "_slice", "time")
-        .agg(F.min("batch_id").alias("_stored"))
-    )
-    in_slice = Window.partitionBy("client", "_slice")
-    versions = seconds.withColumn("_versions", F.collect_set("_stored").over(in_slice)).select(
-        "client",
-        "_slice",
-        "time",
-        F.explode(F.filter("_versions", lambda v: v >= F.col("_stored"))).alias("_v"),
-    )
-    in_version = Window.partitionBy("client", "_slice", "_v").orderBy("time")
-    slice_versions = (
-        versions.withColumn("_step", F.col("time") - F.lag("time").over(in_version))
-        .groupBy("client", "_slice", "_v")
-        .agg(F.min("time").alias("_lo"), F.max("time").alias("_hi"), F.max("_step").alias("_inner"))
-    )
-    picked = (
-        slice_versions.join(asked.drop("_req"), "client")
-        .where(F.col("_v") <= F.col("batch_id"))
-        .groupBy("client", "batch_id", "_slice")
-        .agg(F.max_by(F.struct("_lo", "_hi", "_inner"), F.col("_v")).alias("_s"))
-        .select("client", "batch_id", "_slice", "_s._lo", "_s._hi", "_s._inner")
-    )
-    gaps = merge_slices(picked, ["client", "batch_id"])
-
+    gaps = _gaps_at(h, asked.drop("_req"), slice_seconds)
     return totals.join(gaps, ["client", "batch_id"], "left").select(
         "client",
         "batch_id",
@@ -210,6 +184,54 @@ def batch_profiles(
         (F.col("last_time") - F.col("first_time")).alias("dwell"),
         "avg_power",
         "max_gap",
+        "last_visit_dwell",
+    )
+
+
+def _versions(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Repeat each row for every version ``_v`` of its key group in which it is valid.
+
+    Rows carry the version that brought them (_from) and, if a later row
+    replaces them, the version that did (_until).
+    """
+    at = Window.partitionBy(*keys)
+    valid = F.filter("_all", lambda v: (v >= F.col("_from")) & (F.col("_until").isNull() | (v < F.col("_until"))))
+    return parts.withColumn("_all", F.collect_set("_from").over(at)).withColumn("_v", F.explode(valid)).drop("_all", "_from", "_until")
+
+
+def _dated(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Name the versions of each key group by the span of batches in which they are valid."""
+    following = Window.partitionBy(*keys).orderBy("_v")
+    return versions.withColumn("_until", F.lead("_v").over(following)).withColumnRenamed("_v", "_from")
+
+
+def _gaps_at(history: DataFrame, asked: DataFrame, slice_seconds: int) -> DataFrame:
+    """Longest gap and dwell of the latest visit per requested (client, batch_id)."""
+    visit_gap = DEFAULT_THRESHOLDS.returning_gap
+    seconds = (
+        history.withColumn("_slice", time_slice("time", slice_seconds))
+        .repartition("client", "_slice")
+        .groupBy("client", "_slice", "time")
+        .agg(F.min("batch_id").alias("_from"))
+        .select(
+            "client",
+            "_slice",
+            "_from",
+            F.lit(None).cast("long").alias("_until"),
+            F.col("time").alias("_lo"),
+            F.col("time").alias("_hi"),
+            F.lit(None).cast("long").alias("_inner"),
+            F.col("time").alias("_tail"),
+        )
+    )
+    slices = merge_stretches(_versions(seconds, ["client", "_slice"]), ["client", "_slice", "_v"], "_lo", visit_gap)
+    day = F.floor(F.col("_slice") * slice_seconds / SECONDS_PER_DAY)
+    dated = _dated(slices, ["client", "_slice"]).withColumn("_day", day)
+    days = merge_stretches(_versions(dated, ["client", "_day"]), ["client", "_day", "_v"], "_lo", visit_gap)
+    valid = (F.col("_from") <= F.col("batch_id")) & (F.col("_until").isNull() | (F.col("batch_id") < F.col("_until")))
+    at_request = _dated(days, ["client", "_day"]).join(asked, "client").where(valid)
+    return merge_stretches(at_request, ["client", "batch_id"], "_lo", visit_gap).select(
+        "client", "batch_id", F.col("_inner").alias("max_gap"), (F.col("_hi") - F.col("_tail")).alias("last_visit_dwell")
     )
 
 
@@ -254,6 +276,37 @@ def kpi_series(
     return kpi_rows(listed, profiles, ["batch_id"], ["client", "batch_id"], th, tenant, report_time)
 
 
+def visit_kpi_series(
+    roster: DataFrame,
+    history: DataFrame,
+    th: Thresholds = DEFAULT_THRESHOLDS,
+    tenant: str = "test",
+    report_time: Column | int | None = None,
+) -> DataFrame:
+    """The KPI series with the dwell of each device's latest visit instead of its whole history."""
+    listed = roster_counts(roster, ["batch_id"])
+    profiles = series_profiles(listed, history, "consecutive", DEFAULT_SLICE_SECONDS)
+    profiles = profiles.withColumn("dwell", F.col("last_visit_dwell"))
+    return kpi_rows(listed, profiles, ["batch_id"], ["client", "batch_id"], th, tenant, report_time)
+
+
+def per_sniffer_kpi_series(
+    roster: DataFrame,
+    history: DataFrame,
+    th: Thresholds = DEFAULT_THRESHOLDS,
+    tenant: str = "test",
+    report_time: Column | int | None = None,
+) -> DataFrame:
+    """One KPI row per sniffer and roster batch, as if that sniffer were the only one.
+
+    A device counts as another device at every sniffer that hears it.
+    """
+    own = F.when(F.col("client").isNotNull(), F.struct("sniffer", "client"))
+    listed = roster_counts(roster.withColumn("client", own), ["sniffer", "batch_id"])
+    profiles = series_profiles(listed, history.withColumn("client", own), "consecutive", DEFAULT_SLICE_SECONDS)
+    return kpi_rows(listed, profiles, ["sniffer", "batch_id"], ["client", "batch_id"], th, tenant, report_time)
+
+
 def series_profiles(
     listed: DataFrame,
     history: DataFrame,

@@ -21,7 +21,7 @@ def sniffer_map(gateways: DataFrame) -> DataFrame:
 def tenant_sniffer_map(gateways: DataFrame) -> DataFrame:
     """(tenant, sniffer) with tenant trimmed and lower-cased, so spelling variants merge."""
     return (
-        gateways.select(F.lower(F.trim("tenant")).alias("tenant"), F.explode("sniffers").alias("sniffer"))
+        gateways.select(F.lower(F.regexp_replace("tenant", r"^\s+|\s+$", "")).alias("tenant"), F.explode("sniffers").alias("sniffer"))
         .distinct()
     )
 

@@ -10,8 +10,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.config import DEFAULT_THRESHOLDS, Thresholds
-from footfall.operators import audits, kpis, profiles, segments, sites, traffic, vendors, visits
-from footfall.sources.tables import GATEWAYS, HISTORY, OUI, ROSTER, latest_batch, read_table
+from footfall.operators import associations, audits, kpis, profiles, segments, site_days, sites, traffic, vendors, visits
+from footfall.sources.tables import (
+    ACCESS_POINTS,
+    CONNECTIONS,
+    GATEWAYS,
+    HISTORY,
+    OUI,
+    PROBES,
+    ROSTER,
+    SNIFFER_PROBES,
+    ZONES,
+    latest_batch,
+    read_table,
+)
 
 
 def _history(spark: SparkSession, folder: str) -> DataFrame:
@@ -250,6 +262,47 @@ def vendor_device_mix(spark: SparkSession, folder: str) -> DataFrame:
     return vendors.vendor_device_mix(_history(spark, folder), read_table(spark, folder, OUI))
 
 
+# Daily site reports, loyalty, Wi-Fi use, and variants of the KPI series.
+
+
+def site_daily_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What a shop reads each morning: one row per gateway and local day with visits."""
+    return site_days.site_daily_report(
+        _history(spark, folder), read_table(spark, folder, GATEWAYS), read_table(spark, folder, ZONES)
+    )
+
+
+def site_wifi_uptake(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of a shop's daily visitors that join its Wi-Fi."""
+    tables = [read_table(spark, folder, name) for name in (HISTORY, GATEWAYS, ZONES, CONNECTIONS, ACCESS_POINTS)]
+    return site_days.site_wifi_uptake(*tables)
+
+
+def weekly_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many devices come back to a tenant in the weeks after their first one."""
+    return site_days.weekly_retention(_history(spark, folder), read_table(spark, folder, GATEWAYS))
+
+
+def device_probe_networks(spark: SparkSession, folder: str) -> DataFrame:
+    """The named networks of every device, from both probe tables."""
+    return associations.device_probe_networks(read_table(spark, folder, PROBES), read_table(spark, folder, SNIFFER_PROBES))
+
+
+def access_point_dwell(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits and seconds per device and access point."""
+    return associations.access_point_dwell(read_table(spark, folder, CONNECTIONS), _history(spark, folder))
+
+
+def visit_kpi_series(spark: SparkSession, folder: str) -> DataFrame:
+    """The KPI series with the dwell of each device's latest visit."""
+    return kpis.visit_kpi_series(_roster(spark, folder), _history(spark, folder))
+
+
+def per_sniffer_kpi_series(spark: SparkSession, folder: str) -> DataFrame:
+    """The KPI series of every sniffer by its own samples, to find badly placed ones."""
+    return kpis.per_sniffer_kpi_series(_roster(spark, folder), _history(spark, folder))
+
+
 # Single metrics of the KPI series: each is one aggregate of the report, per roster batch.
 
 
@@ -259,7 +312,7 @@ def _metric(spark: SparkSession, folder: str, metric: str) -> DataFrame:
 
 def kpi_footfall(spark: SparkSession, folder: str) -> DataFrame:
     """Roster rows per batch, repeats and unknown devices included."""
-    return _metric(spark, folder, "footfall")
+    return _roster(spark, folder).groupBy("batch_id").agg(F.count(F.lit(1)).alias("footfall"))
 
 
 def kpi_entered(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,9 @@ GATEWAYS = "gateways"
 OUI = "oui_vendors"
 CONNECTIONS = "ap_connections"
 PROBES = "probe_networks"
+SNIFFER_PROBES = "sniffer_probes"
+ACCESS_POINTS = "access_points"
+ZONES = "gateway_zones"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

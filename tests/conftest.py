@@ -21,6 +21,9 @@ TABLES = [
     "oui_vendors",
     "ap_connections",
     "probe_networks",
+    "sniffer_probes",
+    "access_points",
+    "gateway_zones",
 ]
 
 
