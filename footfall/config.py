@@ -42,6 +42,3 @@ DEFAULT_THRESHOLDS = Thresholds()
 # when ordering them. A device heard all day at every site then spreads over
 # many tasks instead of one; the per-device merge touches one row per slice.
 DEFAULT_SLICE_SECONDS = 900
-
-# Largest dimension table (rows) that is broadcast to every task.
-BROADCAST_MAX_ROWS = 200_000

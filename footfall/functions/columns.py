@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from footfall.config import BATCH_EPOCH_SECONDS, BROADCAST_MAX_ROWS, SECONDS_PER_DAY, Thresholds
+from footfall.config import BATCH_EPOCH_SECONDS, SECONDS_PER_DAY, Thresholds
 
 
 def col(c: str | Column) -> Column:
@@ -51,14 +51,3 @@ def tier(max_gap: str | Column, th: Thresholds, below: str | None = None) -> Col
 def null_safe_true(c: Column) -> Column:
     """A predicate that is false, never NULL, when its input is NULL."""
     return F.coalesce(c, F.lit(False))
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark a dimension table for broadcast only after checking that it is small.
-
-    The check reads at most ``max_rows + 1`` rows; a larger table is left for
-    Spark to shuffle-join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.columns import broadcast_if_small
 from footfall.functions.ordering import longest_gap
 from footfall.sources.envelopes import FEEDS, all_elements, parse_envelopes
 
@@ -35,9 +34,14 @@ def sighting_project(spark: SparkSession, payloads: DataFrame) -> DataFrame:
 
 
 def repeated_payloads(payloads: DataFrame) -> DataFrame:
-    """Bodies (compared byte for byte) held by at least two distinct payload ids."""
+    """Bodies (compared byte for byte) held by at least two distinct payload ids.
+
+    Hashes find the candidates, so that only their bodies are grouped.
+    """
+    hashed = payloads.where(F.col("body").isNotNull() & (F.col("body").rlike(r"\S"))).withColumn("_hash", F.xxhash64("body"))
+    ids = hashed.groupBy("_hash").agg(F.min("payload_id").alias("_lo"), F.max("payload_id").alias("_hi"))
     return (
-        payloads.where(F.col("body").isNotNull() & (F.col("body").rlike(r"\S")))
+        hashed.join(ids.where(F.col("_lo") < F.col("_hi")), "_hash", "left_semi")
         .groupBy("body")
         .agg(
             F.count_distinct("payload_id").alias("copies"),
@@ -99,7 +103,7 @@ def late_payloads(payloads: DataFrame, tolerance_seconds: int = 3600, id_range:
         .agg(F.max(micros).alias("_hi"))
         .select("_range", F.max("_hi").over(earlier).alias("_before_ranges"))
     )
-    seen = rows.join(broadcast_if_small(ranges), "_range").withColumn(
+    seen = rows.join(ranges, "_range").withColumn(
         "_before", F.greatest("_before_in", "_before_ranges")
     )
     lag = (F.col("_before") - micros) / F.lit(1_000_000.0)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.config import DEFAULT_SLICE_SECONDS, DEFAULT_THRESHOLDS, Thresholds
-from footfall.functions.columns import broadcast_if_small, utc_hour
+from footfall.functions.columns import utc_hour
 from footfall.operators.kpis import kpi_rows, roster_counts, series_profiles, snapshot_profiles
 from footfall.operators.profiles import usable
 
@@ -28,7 +28,7 @@ def tenant_sniffer_map(gateways: DataFrame) -> DataFrame:
 
 def on_gateways(rows: DataFrame, mapping: DataFrame) -> DataFrame:
     """Rows repeated once per gateway (or tenant) whose sniffers include theirs; unmapped rows drop."""
-    return rows.join(broadcast_if_small(mapping), "sniffer")
+    return rows.join(mapping, "sniffer")
 
 
 def site_kpi_snapshot(
@@ -116,7 +116,7 @@ def sniffer_coverage(history: DataFrame, gateways: DataFrame) -> DataFrame:
         F.max("_last").alias("last_time"),
         F.sum(F.when(F.col("client").rlike("[a-f]"), F.col("_n")).otherwise(0)).cast("long").alias("lower_case_rows"),
     )
-    return stats.join(broadcast_if_small(owner), "sniffer", "left").select(
+    return stats.join(owner, "sniffer", "left").select(
         "sniffer",
         "gateway_id",
         "samples",

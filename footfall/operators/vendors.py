@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.columns import broadcast_if_small, hex_digits_upper
+from footfall.functions.columns import hex_digits_upper
 
 
 def vendor_lookup(oui: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def vendor_device_mix(history: DataFrame, oui: DataFrame) -> DataFrame:
         .withColumn("prefix", F.substring("device", 1, 6))
     )
     return (
-        devices.join(broadcast_if_small(vendor_lookup(oui)), "prefix", "left")
+        devices.join(vendor_lookup(oui), "prefix", "left")
         .groupBy("vendor")
         .agg(F.count(F.lit(1)).alias("devices"), F.sum("_n").cast("long").alias("samples"))
     )
