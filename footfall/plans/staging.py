@@ -5,10 +5,12 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators.kpis import kpi_series
+from footfall.plans.tables import read_or_empty
 from footfall.session import scratch_path
 from footfall.sources.tables import HISTORY, ROSTER, read_table
 from footfall.sources.relational import RelationalStore, append_by_position, read_in_ranges
@@ -41,29 +43,44 @@ def drain_staging(
 
     Writers must be paused for the drain. Each table is read in parallel by
     key ranges and written as Parquet; it is emptied only after its copy has
-    been written and holds as many rows. Earlier drains stay. A failing table is
-    reported and does not stop the others. Returns one row per table: table_name, rows_copied,
-    rows_left.
+    been written and holds as many rows. Earlier drains stay, and an empty table
+    adds nothing to them. A table that fails keeps its rows and doesn't stop the
+    others; an error that names it follows when they are done. Returns one row
+    per table: table_name, rows_copied, rows_left.
     """
     tables = dict(STAGED_TABLES if tables is None else tables)
-    report = []
-    for name, key in tables.items():
+
+    def drain(name: str) -> tuple[str, int, int]:
+        expected = store.read(spark, name).count()
+        if expected == 0:
+            return name, 0, 0
         target = f"{durable_root}/{name}/drain={uuid.uuid4().hex[:12]}"
-        try:
-            staged = read_in_ranges(spark, store, name, key, parts)
-            staged.write.parquet(target)
-            copied, expected = spark.read.parquet(target).count(), store.read(spark, name).count()
-            if copied != expected:
-                raise RuntimeError(f"{target} holds {copied} of {expected} rows")
-            store.truncate(spark, name)
-            left = store.read(spark, name).count()
-            report.append((name, copied, left))
-        except Exception:
-            logging.getLogger(__name__).exception("draining %s failed; its rows stay staged", name)
-            report.append((name, None, None))
+        read_in_ranges(spark, store, name, tables[name], parts).write.parquet(target)
+        copied = spark.read.parquet(target).count()
+        if copied != expected:
+            raise RuntimeError(f"{target} holds {copied} of {expected} rows")
+        store.truncate(spark, name)
+        return name, copied, store.read(spark, name).count()
+
+    report, failed = [], []
+    with ThreadPoolExecutor(max(1, len(tables))) as pool:
+        drains = {name: pool.submit(drain, name) for name in tables}
+    for name, done in drains.items():
+        if done.exception() is None:
+            report.append(done.result())
+        else:
+            logging.getLogger(__name__).error("draining %s failed; its rows stay staged", name, exc_info=done.exception())
+            failed.append(name)
+    if failed:
+        raise RuntimeError(f"not drained: {', '.join(failed)}")
     return spark.createDataFrame(report, "table_name STRING, rows_copied BIGINT, rows_left BIGINT")
 
 
+def durable_copy(spark: SparkSession, store: RelationalStore, durable_root: str, name: str) -> DataFrame:
+    """Everything that drains have copied from one staged table so far."""
+    return read_or_empty(spark, f"{durable_root}/{name}", store.read(spark, name).schema)
+
+
 def create_report_table(spark: SparkSession, name: str, location: str) -> None:
     """A catalog report table in the target column order, if it does not exist yet."""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({REPORT_COLUMNS}) USING parquet LOCATION '{location}'")

@@ -6,6 +6,7 @@ and reported with their error instead of stopping the other endpoints.
 
 * ``poll_endpoints``: one polling round as a batch job. The gateway table is
   split across tasks, so endpoints are fetched in parallel on executors.
+* ``poll_rounds``: several rounds, each over the fleet as it is registered by then.
 * ``GatewayPollSource``: a streaming source (Python data source API). Every
   micro-batch is one or more polling rounds; each task polls its share of the
   fleet and emits one row per due endpoint. HTTP cannot be replayed, so the
@@ -20,7 +21,8 @@ import json
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 import pandas as pd
@@ -30,13 +32,18 @@ from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPart
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions.columns import utc_day
+from footfall.plans.tables import overwrite_partitions, read_or_empty
 
 POLL_SCHEMA = (
     "gateway_id BIGINT, url STRING, fetched_at TIMESTAMP, ok BOOLEAN, status INT, error STRING, "
     "attempts INT, body STRING"
 )
 TIMEOUT_SECONDS = 2.0
-ALLOWED_SCHEMES = ("http://", "https://", "file://")
+#: Other schemes let a row of the gateway table make executors read local files; callers opt in.
+HTTP_SCHEMES = ("http://", "https://")
+#: Endpoints that one task polls at a time; most of a poll is waiting.
+THREADS_PER_TASK = 16
+_CHUNK = 256
 
 
 def clean_url(url: str | None) -> str | None:
@@ -47,11 +54,17 @@ def clean_url(url: str | None) -> str | None:
     return url or None
 
 
-def fetch(url: str | None, retries: int = 2, pause: float = 0.5, timeout: float = TIMEOUT_SECONDS) -> dict:
+def fetch(
+    url: str | None,
+    retries: int = 2,
+    pause: float = 0.5,
+    timeout: float = TIMEOUT_SECONDS,
+    schemes: Sequence[str] = HTTP_SCHEMES,
+) -> dict:
     """GET one endpoint, retrying failures; returns the fields of one poll row (without gateway_id)."""
     url = clean_url(url)
     now = datetime.now(timezone.utc)
-    if url is None or not url.lower().startswith(ALLOWED_SCHEMES):
+    if url is None or not url.lower().startswith(tuple(schemes)):
         return {"url": url, "fetched_at": now, "ok": False, "status": None,
                 "error": "unsupported or missing URL", "attempts": 0, "body": None}
     error, status = None, None
@@ -73,28 +86,41 @@ def fetch(url: str | None, retries: int = 2, pause: float = 0.5, timeout: float
             "error": error, "attempts": retries + 1, "body": None}
 
 
-def _poll_partition(retries: int):
+def _poll_partition(retries: int, schemes: Sequence[str]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            rows = []
-            for gateway_id, url in zip(pdf["gateway_id"], pdf["url"]):
-                rec = fetch(url, retries=retries)
-                rec["gateway_id"] = int(gateway_id)
-                rows.append(rec)
-            out = pd.DataFrame(rows, columns=["gateway_id", "url", "fetched_at", "ok", "status", "error", "attempts", "body"])
-            out["status"] = out["status"].astype("Int32")
-            out["attempts"] = out["attempts"].astype("Int32")
-            yield out
+        with ThreadPoolExecutor(THREADS_PER_TASK) as pool:
+            for pdf in batches:
+                for i in range(0, len(pdf), _CHUNK):
+                    part = pdf.iloc[i : i + _CHUNK]
+                    out = pd.DataFrame(list(pool.map(lambda url: fetch(url, retries, schemes=schemes), part["url"])))
+                    out["gateway_id"] = part["gateway_id"].to_numpy()
+                    yield out.astype({"status": "Int32", "attempts": "Int32"})
 
     return run
 
 
-def poll_endpoints(gateways: DataFrame, retries: int = 2, tasks: int | None = None) -> DataFrame:
+def poll_endpoints(
+    gateways: DataFrame, retries: int = 2, tasks: int | None = None, schemes: Sequence[str] = HTTP_SCHEMES
+) -> DataFrame:
     """One polling round over every gateway; the fleet is spread over ``tasks`` tasks."""
     spark = gateways.sparkSession
     n = tasks or spark.sparkContext.defaultParallelism
     fleet = gateways.select("gateway_id", "url").repartition(n, "gateway_id")
-    return fleet.mapInPandas(_poll_partition(retries), POLL_SCHEMA)
+    return fleet.mapInPandas(_poll_partition(retries, schemes), POLL_SCHEMA)
+
+
+def poll_rounds(
+    spark: SparkSession, fleet: Callable[[int], DataFrame], rounds: Sequence[int], landing: str, **options
+) -> DataFrame:
+    """Poll in rounds and land every answer under ``landing`` before anything parses it.
+
+    ``fleet`` reads the gateways anew for each round, so gateways registered
+    meanwhile join the next one. A round that is polled again replaces itself.
+    Returns the landed rows with their ``round``.
+    """
+    for n in rounds:
+        overwrite_partitions(poll_endpoints(fleet(n), **options).withColumn("round", F.lit(n)), landing, ["round"])
+    return read_or_empty(spark, landing, f"{POLL_SCHEMA}, round INT").where(F.col("round").isin(list(rounds)))
 
 
 class _Share(InputPartition):
@@ -112,6 +138,7 @@ class _PollReader(DataSourceStreamReader):
         self.tick = int(options.get("tick_seconds", "60"))
         self.tasks = max(1, int(options.get("tasks", "8")))
         self.retries = int(options.get("retries", "2"))
+        self.schemes = json.loads(options.get("schemes", json.dumps(HTTP_SCHEMES)))
 
     def _round(self) -> int:
         return int(time.time() // self.tick)
@@ -130,14 +157,18 @@ class _PollReader(DataSourceStreamReader):
         return [_Share(s, first, last, self.tick) for s in shares if s]
 
     def read(self, partition: _Share):
+        due = []
         for gateway_id, url, poll_seconds in partition.endpoints:
             every = max(1, int(poll_seconds or partition.tick) // partition.tick)
-            due = any(r % every == 0 for r in range(partition.first_round, partition.last_round + 1))
-            if not due:
-                continue
-            rec = fetch(url, retries=self.retries)
-            yield (int(gateway_id), rec["url"], rec["fetched_at"], rec["ok"], rec["status"],
-                   rec["error"], rec["attempts"], rec["body"])
+            if any(r % every == 0 for r in range(partition.first_round, partition.last_round + 1)):
+                due.append((int(gateway_id), url))
+        with ThreadPoolExecutor(THREADS_PER_TASK) as pool:
+            for i in range(0, len(due), _CHUNK):
+                part = due[i : i + _CHUNK]
+                polled = pool.map(lambda g: fetch(g[1], self.retries, schemes=self.schemes), part)
+                for (gateway_id, _), rec in zip(part, polled):
+                    yield (gateway_id, rec["url"], rec["fetched_at"], rec["ok"], rec["status"],
+                           rec["error"], rec["attempts"], rec["body"])
 
     def commit(self, end: dict) -> None:
         return None
@@ -145,7 +176,8 @@ class _PollReader(DataSourceStreamReader):
 
 class GatewayPollSource(DataSource):
     """Streaming source ``gateway_poll``: options ``endpoints`` (JSON list of
-    [gateway_id, url, poll_seconds]), ``tick_seconds``, ``tasks``, ``retries``."""
+    [gateway_id, url, poll_seconds]), ``tick_seconds``, ``tasks``, ``retries``,
+    ``schemes`` (JSON list of URL beginnings that may be polled)."""
 
     @classmethod
     def name(cls) -> str:
@@ -172,6 +204,7 @@ def start_landing_stream(
     tick_seconds: int = 60,
     tasks: int = 8,
     processing_time: str | None = None,
+    schemes: Sequence[str] = HTTP_SCHEMES,
 ) -> StreamingQuery:
     """Poll the fleet as a stream and land every poll as Parquet, partitioned by fetch day.
 
@@ -185,6 +218,7 @@ def start_landing_stream(
         .option("endpoints", fleet_options(gateways))
         .option("tick_seconds", str(tick_seconds))
         .option("tasks", str(tasks))
+        .option("schemes", json.dumps(list(schemes)))
         .load()
     )
     landed = polled.withColumn("day", utc_day(F.unix_seconds("fetched_at")))

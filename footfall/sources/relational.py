@@ -3,9 +3,10 @@
 The same calls work on a JDBC database (``RelationalStore.jdbc``) and on
 tables of the session catalog (``RelationalStore.catalog``):
 
-* ``read_in_ranges``: reads a table in parallel, one task per range of a
-  numeric key plus one for NULL keys, so no row is lost or read twice however
-  the ranges fall; the schema comes from the source.
+* ``read_in_ranges``: reads a database table in parallel, one task per range of
+  a numeric key plus one for NULL keys, so no row is lost or read twice however
+  the ranges fall; the schema comes from the source. A catalog table is read by
+  its files.
 * ``append_by_position``: appends rows in the target table's column order,
   skipping batch keys the target already holds.
 * ``truncate``: empties a table and keeps its definition.
@@ -49,13 +50,12 @@ class RelationalStore:
                 return spark.read.jdbc(self.url, table, predicates=list(predicates), properties=self.properties)
             return spark.read.jdbc(self.url, table, properties=self.properties)
         df = spark.table(self.name(table))
-        if not predicates:
-            return df
-        parts = [df.where(p) for p in predicates]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionAll(p)
-        return out
+        return df.where(" OR ".join(f"({p})" for p in predicates)) if predicates else df
+
+    def bounds(self, spark: SparkSession, table: str, key: str) -> tuple:
+        """Least and largest ``key`` of a database table, worked out by the database."""
+        query = f"(SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {table}) b"
+        return tuple(spark.read.jdbc(self.url, query, properties=self.properties).first())
 
     def columns(self, spark: SparkSession, table: str) -> list[str]:
         if self.is_jdbc:
@@ -98,13 +98,13 @@ def read_in_ranges(
     key: str | None,
     parts: int = 8,
 ) -> DataFrame:
-    """Read a table in parallel by ranges of a numeric ``key``; bounds come from one aggregate query."""
-    if key is None:
+    """Read a table in parallel: a database by ranges of a numeric ``key``, a catalog table by its files."""
+    if key is None or not store.is_jdbc:
         return store.read(spark, table)
-    bounds = store.read(spark, table).agg(F.min(key), F.max(key)).first()
-    if bounds[0] is None:
+    lo, hi = store.bounds(spark, table, key)
+    if lo is None:
         return store.read(spark, table)
-    return store.read(spark, table, key_ranges(int(bounds[0]), int(bounds[1]), parts, key))
+    return store.read(spark, table, key_ranges(int(lo), int(hi), parts, key))
 
 
 def append_by_position(

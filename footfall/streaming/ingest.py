@@ -10,8 +10,8 @@ Each micro-batch is handled in one ``foreachBatch`` call, in this order:
    replaces its own rows);
 4. stage the client elements (the roster) and report every batch day of the
    roster against all history stored for days up to it;
-5. append KPI rows for batch days the report sink does not hold yet (a retry
-   writes nothing twice; a failed write fails the micro-batch);
+5. replace the report rows of those days (a retry writes nothing twice; a
+   failed write fails the micro-batch);
 6. empty the staging table.
 
 A day without roster elements stores its samples but writes no KPI row.
@@ -28,8 +28,9 @@ from pyspark.sql.streaming import StreamingQuery
 from footfall.config import DEFAULT_SLICE_SECONDS, DEFAULT_THRESHOLDS, Thresholds
 from footfall.functions.columns import utc_day
 from footfall.operators.kpis import KPI_METRICS, kpi_rows, roster_counts, series_profiles
-from footfall.plans.tables import empty_table, overwrite_partitions, read_or_empty
+from footfall.plans.tables import empty_table, overwrite_partitions, read_or_empty, streamed_table
 from footfall.sources.envelopes import PAYLOAD_SCHEMA, flatten_feed, parse_envelopes
+from footfall.streaming.landing import refuse_foreign_table
 
 HISTORY_SCHEMA = (
     "payload_id BIGINT, element_no INT, sniffer INT, client STRING, power INT, time BIGINT, "
@@ -125,7 +126,7 @@ def ingest_batch(
         first_day = parsed.agg(F.min("batch_day")).first()[0]
         if first_day is not None:
             whole = read_or_empty(spark, rosters, ROSTER_SCHEMA).where(F.col("batch_day") >= F.lit(first_day))
-            history = read_or_empty(spark, tables.history, HISTORY_SCHEMA)
+            history = streamed_table(spark, tables.history, HISTORY_SCHEMA)
             overwrite_partitions(report_days(whole, history, th, tenant), tables.kpi_sink, ["batch_day"])
         empty_table(spark, tables.roster_stage, ROSTER_SCHEMA)
     finally:
@@ -143,7 +144,11 @@ def start_ingest_stream(
     th: Thresholds = DEFAULT_THRESHOLDS,
     tenant: str = "test",
 ) -> StreamingQuery:
-    """Start the application over Parquet payload files landed under ``landing``."""
+    """Start the application over Parquet payload files landed under ``landing``.
+
+    A new checkpoint reads all files again, so it needs new tables.
+    """
+    refuse_foreign_table(spark, checkpoint, tables.history)
     source = (
         spark.readStream.schema(PAYLOAD_SCHEMA)
         .option("maxFilesPerTrigger", files_per_trigger)

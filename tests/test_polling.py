@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime
 
-from footfall.sources.polling import poll_endpoints
+from footfall.sources.polling import fetch, poll_endpoints, poll_rounds, start_landing_stream
+
+FILES = ("file://",)
 
 
 def test_file_endpoints(spark, tmp_path):
@@ -22,9 +24,44 @@ def test_file_endpoints(spark, tmp_path):
         ],
         "gateway_id BIGINT, url STRING, tenant STRING, site STRING, sniffers ARRAY<INT>, poll_seconds INT, added_at TIMESTAMP",
     )
-    rows = {r["gateway_id"]: r for r in poll_endpoints(gateways, retries=1, tasks=3).collect()}
+    rows = {r["gateway_id"]: r for r in poll_endpoints(gateways, retries=1, tasks=3, schemes=FILES).collect()}
     assert set(rows) == {1, 2, 3, 4}
     assert rows[1]["ok"] and rows[1]["body"] == body and rows[1]["attempts"] == 1
     assert rows[2]["ok"] and rows[2]["body"] == '{"client":[],"power":[]}'
     assert not rows[3]["ok"] and rows[3]["attempts"] == 2 and rows[3]["error"]
     assert not rows[4]["ok"] and rows[4]["attempts"] == 0
+
+
+def test_local_files_are_polled_only_on_request(tmp_path):
+    (tmp_path / "secret").write_text("made up")
+    assert fetch(f"file://{tmp_path}/secret")["body"] is None
+    assert fetch(f"file://{tmp_path}/secret", schemes=FILES)["body"] == "made up"
+
+
+def test_a_gateway_registered_between_rounds_joins_the_next(spark, tmp_path):
+    (tmp_path / "gw").write_text(" ")
+
+    def fleet(n):
+        rows = [(i, f"file://{tmp_path}/gw") for i in range(n)] + [(9, "http://bad host/")]
+        return spark.createDataFrame(rows, "gateway_id BIGINT, url STRING")
+
+    landed = poll_rounds(spark, fleet, [1, 2], f"{tmp_path}/landing", retries=0, schemes=FILES + ("http://",))
+    got = sorted((r["round"], r["gateway_id"], r["body"]) for r in landed.where("ok").collect())
+    assert got == [(1, 0, " "), (2, 0, " "), (2, 1, " ")]
+    assert landed.where("NOT ok AND gateway_id = 9").count() == 2
+
+
+def test_polling_stream_lands_every_answer(spark, tmp_path):
+    (tmp_path / "gw").write_text("{}")
+    rows = [(i, f"file://{tmp_path}/gw", 1) for i in range(3)]
+    fleet = spark.createDataFrame(rows, "gateway_id BIGINT, url STRING, poll_seconds INT")
+    query = start_landing_stream(spark, fleet, f"{tmp_path}/landing", f"{tmp_path}/cp", tick_seconds=1, schemes=FILES)
+    try:
+        for _ in range(60):
+            if any(p["numInputRows"] for p in query.recentProgress):
+                break
+            query.awaitTermination(1)
+    finally:
+        query.stop()
+    landed = spark.read.parquet(f"{tmp_path}/landing")
+    assert {(r["gateway_id"], r["body"]) for r in landed.collect()} == {(i, "{}") for i in range(3)}

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import uuid
 
-from footfall.plans.staging import create_report_table, drain_staging, publish_kpi_series
+import pytest
+from pyspark.sql import functions as F
+
+from footfall.plans.staging import create_report_table, drain_staging, durable_copy, publish_kpi_series
 from footfall.sources.relational import RelationalStore, key_ranges, read_in_ranges
 from tests.conftest import sf_dir
 from footfall.sources.tables import read_table
@@ -18,10 +21,11 @@ def _stage(spark, tmp_path, frames):
     return RelationalStore.catalog(db)
 
 
-def test_key_ranges_cover_everything():
-    preds = key_ranges(10, 95, 4, "k")
-    assert preds[0] == "k < 32" and preds[-2] == "k >= 98" or preds[-2].startswith("k >=")
-    assert preds[-1] == "k IS NULL"
+@pytest.mark.parametrize("parts", [1, 3, 4, 50, 200])
+def test_each_row_lies_in_one_key_range(spark, parts):
+    rows = spark.createDataFrame([(k,) for k in [None, *range(10, 96)]], "k BIGINT")
+    hits = sum(F.coalesce(F.expr(p), F.lit(False)).cast("int") for p in key_ranges(10, 95, parts, "k"))
+    assert [r[0] for r in rows.select(hits).distinct().collect()] == [1]
 
 
 def test_ranged_read_keeps_every_row(spark, tmp_path):
@@ -50,6 +54,14 @@ def test_drain_copies_then_empties(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/durable/signal_history").count() == frames["signal_history"].count()
 
 
+def test_a_failing_table_keeps_its_rows_and_is_named(spark, tmp_path):
+    store = _stage(spark, tmp_path, {"staged": spark.createDataFrame([(1,), (None,)], "k BIGINT")})
+    with pytest.raises(RuntimeError, match="not drained: absent$"):
+        drain_staging(spark, store, f"{tmp_path}/durable", {"absent": "k", "staged": "k"})
+    assert durable_copy(spark, store, f"{tmp_path}/durable", "staged").count() == 2
+    assert store.read(spark, "staged").count() == 0
+
+
 def test_report_table_gets_one_row_per_batch(spark, tmp_path):
     folder = sf_dir("sf0.001")
     table = f"kpi_{uuid.uuid4().hex[:8]}"

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from footfall.operators.kpis import KPI_METRICS
@@ -63,10 +64,10 @@ def test_restart_and_replay(spark, tmp_path):
     streams.run_ingest(spark, f"{root}/landing", root, with_report=True, files_per_trigger=1)
     assert _tuples(spark, root) == EXPECTED
     assert streams.history_rows(spark, root).count() == 4
-    # A replay with a new checkpoint over the same tables adds nothing.
+    # A new checkpoint would read all files again, grouped in any way; over the same tables it is refused.
     tables = streams._ingest_tables(root, True)
-    q = ingest.start_ingest_stream(spark, f"{root}/landing", tables, f"{root}/checkpoint2", files_per_trigger=1)
-    streams._run(q)
+    with pytest.raises(ValueError, match="another checkpoint"):
+        ingest.start_ingest_stream(spark, f"{root}/landing", tables, f"{root}/checkpoint2", files_per_trigger=3)
     assert _tuples(spark, root) == EXPECTED
     assert spark.read.parquet(f"{root}/kpi").count() == 3
     assert streams.history_rows(spark, root).count() == 4
@@ -85,8 +86,18 @@ def test_device_state_and_registry_streams(spark, tmp_path):
     assert prof["e"]["avg_power"] is None and prof["e"]["max_gap"] is None
     streams._run(reports.start_registry_stream(spark, f"{root}/history", f"{root}/registry", f"{root}/cp2",
                                                files_per_trigger=1))
-    streams._run(reports.start_registry_stream(spark, f"{root}/history", f"{root}/registry", f"{root}/cp3",
+    with pytest.raises(ValueError, match="another checkpoint"):
+        reports.start_registry_stream(spark, f"{root}/history", f"{root}/registry", f"{root}/cp3", files_per_trigger=1)
+    streams._run(reports.start_registry_stream(spark, f"{root}/history", f"{root}/registry", f"{root}/cp2",
                                                files_per_trigger=1))
     reg = {r["client"]: tuple(r) for r in reports.current_registry(spark, f"{root}/registry").collect()}
     assert reg["d"] == ("d", 0, 5100, 5, 4, 0, 3)
     assert reg["e"] == ("e", 100, 100, 1, 1, 1, 1)
+
+
+def test_a_batch_in_pieces_counts_once_in_the_registry(spark, tmp_path):
+    root = f"{tmp_path}/registry"
+    for epoch, (time, batch) in enumerate([(10, 0), (20, 0), (30, 1)]):
+        piece = spark.createDataFrame([(1, "d", -60, time, batch)], reports.SIGHTING_TABLE_SCHEMA)
+        reports.merge_registry(piece, epoch, root)
+    assert [tuple(r) for r in reports.current_registry(spark, root).collect()] == [("d", 10, 30, 3, 2, 0, 1)]
