@@ -8,8 +8,11 @@ documents that share a key are candidates, confirmed on their full shingle sets.
 Documents with equal shingle sets form one class first. Within a bucket, each
 class is compared with the most central ones, those that share the most keys with
 others: versions of one text resemble the version with the fewest changes most.
-So a bucket gives a few pairs per member, however large it is, and buckets of up
-to five members give all their pairs.
+So a bucket gives a few pairs per member, however large it is.
+
+Where that leaves a bucket in several components, every member outside the largest
+one is compared with all others, block by block inside tasks that return links
+only. So no link between members of a bucket is lost.
 """
 
 from __future__ import annotations
@@ -29,6 +32,8 @@ from footfall.llm.tables import stored
 WIDTH, DEPTH = 10, 3
 PIVOTS = 8
 SMALL_BUCKET = 64
+#: Shingles on either side of a block of comparisons, about.
+BLOCK_SHINGLES = 1 << 21
 _SEEDS = mix(np.arange(1, 2 * WIDTH * DEPTH + 1, dtype=np.uint64))
 _CHUNK = 1 << 16
 #: Bits of the filter that finds the texts to compare; beyond some 50 million such texts it lets others through as well.
@@ -129,19 +134,104 @@ def _candidates(buckets: DataFrame, percent: int) -> DataFrame:
     return pairs.select(F.least("class", "pivot").alias("a"), F.greatest("class", "pivot").alias("b")).distinct()
 
 
-def _confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets reach the similarity."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
+def _sets_of(wanted: DataFrame, classes: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """(class, shingles): the full shingle sets of the classes in ``wanted``."""
     wanted = stored(wanted.join(classes.select("class", "id", "high", "low"), "class"), "compared-classes")
     # Each task picks out the texts it needs by a small bitmap, so that no text crosses the network.
     bitmap = texts.sparkSession.sparkContext.broadcast(_id_filter(wanted))
     sets = texts.select(_spot("id"), "text").mapInArrow(_full_sets(width, bitmap), "high long, low long, shingles array<long>")
-    sets = stored(sets.join(wanted, ["high", "low"]).dropDuplicates(["class"]).select("class", "shingles"), "shingle-sets")
+    return stored(sets.join(wanted, ["high", "low"]).dropDuplicates(["class"]).select("class", "shingles"), "shingle-sets")
+
+
+def _confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs whose full shingle sets reach the similarity."""
+    sets = _sets_of(pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct(), classes, texts, width)
     both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
     common = F.size(F.array_intersect("left", "right"))
     return both.where(100 * common >= percent * (F.size("left") + F.size("right") - common)).select("a", "b")
 
 
+def _divided(buckets: DataFrame, roots: DataFrame) -> DataFrame:
+    """(key, class, n, root, top) of the buckets that hold several components; ``top`` is the one with most members there."""
+    rooted = buckets.join(roots, F.col("class") == F.col("node"), "left")
+    rooted = stored(rooted.select("key", "class", "n", F.coalesce("root", "class").alias("root")), "rooted-buckets")
+    shares = rooted.groupBy("key", "root").agg(F.count(F.lit(1)).alias("own"))
+    tops = shares.groupBy("key").agg(F.max(F.struct("own", "root")).alias("top"), F.count(F.lit(1)).alias("roots"))
+    return stored(rooted.join(tops.where("roots > 1").select("key", "top"), "key"), "divided-buckets")
+
+
+def _blocks(divided: DataFrame, percent: int) -> DataFrame:
+    """Which classes meet in which block (home, band, i, j), as members or as queries.
+
+    A class is a member at its ``home``, the largest component it shares a bucket
+    with. Outside its bucket's largest component, it is also a query at the homes
+    of all that it shares a bucket with. Bands of sizes keep apart what differs too much.
+    """
+    band = F.floor(F.log("n") / float(-np.log(0.0099 * percent))).cast("int")
+    members = divided.groupBy("class", "n", "root").agg(F.max("top")["root"].alias("home"))
+    members = stored(members.withColumn("band", band), "block-members")
+    homes = divided.select("key", "class").join(members.select("class", "home"), "class").select("key", "home").distinct()
+    queries = divided.where(F.col("root") != F.col("top.root")).select("key", "class", "n", "root").join(homes, "key").drop("key").distinct()
+    queries = stored(queries.withColumn("band", F.explode(F.array(band - 1, band, band + 1))), "block-queries")
+
+    def cut(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("home", "band").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias(name))
+
+    cuts = cut(members, "rows").join(cut(queries, "columns"), ["home", "band"])
+
+    def placed(rows: DataFrame, own: str, other: str, at: str, along: str, query: bool) -> DataFrame:
+        block = F.pmod(F.xxhash64("class"), F.col(own)).cast("int").alias(at)
+        spread = F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(along)
+        return rows.join(cuts, ["home", "band"]).select("home", "band", "class", "root", F.lit(query).alias("query"), block, spread)
+
+    return placed(members, "rows", "columns", "i", "j", False).unionByName(placed(queries, "columns", "rows", "j", "i", True))
+
+
+def _links_in_block(percent: int):
+    """One link (a, b) for each query and each other component with a member that is similar enough."""
+
+    def run(block: pa.Table) -> pa.Table:
+        query = block["query"].to_numpy()
+        roots = block["root"].to_numpy()
+        sets = block["shingles"].combine_chunks()
+        sizes = sets.value_lengths().to_numpy()
+        begins = np.cumsum(sizes) - sizes
+        shingles = sets.flatten().to_numpy()
+        owner = np.repeat(np.arange(len(sizes)), sizes)
+        at_member = ~query[owner]
+        held, owner = shingles[at_member], owner[at_member]
+        order = np.argsort(held)
+        held, owner = held[order], owner[order]
+        a, b = [], []
+        for i in np.flatnonzero(query):
+            own = shingles[begins[i] : begins[i] + sizes[i]]
+            low = np.searchsorted(held, own)
+            found = np.searchsorted(held, own, side="right") - low
+            places = np.repeat(low - np.cumsum(found) + found, found) + np.arange(found.sum())
+            common = np.bincount(owner[places], minlength=len(sizes))
+            near = (common > 0) & (100 * common >= percent * (sizes[i] + sizes - common)) & (roots != roots[i])
+            others = np.unique(roots[near])
+            a.append(np.full(len(others), roots[i]))
+            b.append(others)
+        columns = [np.concatenate([np.zeros(0, dtype=np.int64), *side]) for side in (a, b)]
+        return pa.table(columns, ["a", "b"])
+
+    return run
+
+
+def _all_roots(buckets: DataFrame, roots: DataFrame, classes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """(class, root) for every class, after the comparisons that the buckets' central members leave open."""
+    rooted = classes.select("class").join(roots, F.col("class") == F.col("node"), "left").select("class", F.coalesce("root", "class").alias("root"))
+    divided = _divided(buckets, roots)
+    if divided.isEmpty():
+        return rooted
+    blocks = stored(_blocks(divided, percent), "blocks")
+    sets = _sets_of(blocks.select("class").distinct(), classes, texts, width)
+    links = blocks.join(sets, "class").groupBy("home", "band", "i", "j").applyInArrow(_links_in_block(percent), "a long, b long")
+    merged = components(links).toDF("root", "final")
+    return rooted.join(merged, "root", "left").select("class", F.coalesce("final", "root").alias("root"))
+
+
 def near_copies(
     docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -159,11 +249,12 @@ def near_copies(
     sketches = stored(sketches, "sketches")
     classes = sketches.where("n > 0").groupBy("high", "low", "n").agg(F.min("id").alias("id"), F.any_value("halves").alias("halves"))
     classes = stored(classes.withColumn("class", F.monotonically_increasing_id()), "shingle-classes")
-    pairs = stored(_candidates(_buckets(classes), percent), "candidates")
+    buckets = _buckets(classes)
+    pairs = stored(_candidates(buckets, percent), "candidates")
     roots = components(_confirmed(pairs, classes, texts, shingle_words, percent))
+    roots = _all_roots(buckets, roots, classes, texts, shingle_words, percent)
 
-    labelled = classes.select("class", "high", "low", "id").join(roots, F.col("class") == F.col("node"), "left")
-    labelled = labelled.withColumn("root", F.coalesce("root", "class")).select("high", "low", "id", "root")
+    labelled = classes.select("class", "high", "low", "id").join(roots, "class").select("high", "low", "id", "root")
     least = labelled.groupBy("root").agg(F.min("id").alias("component"))
     result = sketches.join(labelled.join(least, "root").select("high", "low", "component"), ["high", "low"], "left")
     component = F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("id"))

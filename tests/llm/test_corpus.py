@@ -93,6 +93,38 @@ def test_near_copies(docs):
     assert tensored_minhash.near_copies(_nothing(docs)).count() == 0
 
 
+def _components(sets: list[set], percent: int) -> list[int]:
+    """The smallest index that links reach from each set, by comparing all pairs."""
+    least = list(range(len(sets)))
+    links = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if _linked(a, b, percent)]
+    changed = True
+    while changed:
+        changed = False
+        for i, j in links:
+            if least[i] != least[j]:
+                least[i] = least[j] = min(least[i], least[j])
+                changed = True
+    return least
+
+
+def test_near_copies_among_many_versions_of_a_text(spark, monkeypatch):
+    draw = random.Random(11)
+    base = [f"{draw.choice(WORDS)}{i}" for i in range(100)]
+    texts = []
+    for i in range(400):
+        words = list(base)
+        for place in draw.sample(range(100), draw.choice([2, 3, 3, 4, 4, 5])):
+            words[place] = f"new{i if draw.random() < 0.5 else i % 7}x{place}"
+        texts.append(" ".join(words))
+    want = _components([_shingles(t, 3) for t in texts], 85)
+    assert 1 < len(set(want)) < len(texts)
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id BIGINT, text STRING")
+    for shingles in (tensored_minhash.BLOCK_SHINGLES, 5000):
+        monkeypatch.setattr(tensored_minhash, "BLOCK_SHINGLES", shingles)
+        found = {r["doc_id"]: r["component_id"] for r in tensored_minhash.near_copies(rows, 3, 85).collect()}
+        assert [found[i] for i in range(len(texts))] == want
+
+
 def test_mix_comes_near_its_targets(spark, docs):
     sized = spark.range(3000).select(
         F.col("id").alias("doc_id"), F.repeat(F.lit("w "), (F.col("id") % 50).cast("int")).alias("text"), F.when(F.col("id") % 10 > 0, F.lit("s")).alias("source")
