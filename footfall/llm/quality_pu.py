@@ -4,6 +4,9 @@ Nothing is known to be bad: the model sees texts marked as good, a sample of
 unlabelled web text, and the share of good texts among all (the class prior). It
 minimises the non-negative unbiased risk: the loss of calling unlabelled text bad,
 less the part that good texts cause there, which may not fall below zero.
+
+The logistic loss leaves many poor texts with middling scores. So the scores are
+then shifted to put the cut with the least estimated error at ``CUT``.
 """
 
 from __future__ import annotations
@@ -22,6 +25,10 @@ from footfall.llm.shingles import text_bytes, word_hashes
 MAX_POSITIVES = 10_000
 MAX_UNLABELLED = 20_000
 BINS = 12
+#: Texts that score at least this much count as good.
+CUT = 0.3
+#: Error that a lower cut may add: it spares good texts unlike those seen in training.
+SLACK = 0.002
 
 
 def _in(*ranges: tuple[int, int]) -> np.ndarray:
@@ -68,6 +75,17 @@ class QualityModel:
         return 1 / (1 + np.exp(-(self.weights[self.design(x)].sum(axis=1) + self.bias)))
 
 
+def best_cut(good: np.ndarray, web: np.ndarray, prior: float) -> float:
+    """The value that separates good texts from the rest of the web with nearly the least error, from the values of both samples."""
+    cuts = np.unique(good)
+    missed = np.searchsorted(np.sort(good), cuts) / len(good)
+    called = 1 - np.searchsorted(np.sort(web), cuts) / len(web)
+    error = prior * missed + np.maximum(0, called - prior * (1 - missed))
+    least = cuts[np.argmax(error <= error.min() + SLACK)]
+    # Halfway to what lies below, so that clearly separate groups both keep clear of the cut.
+    return float((least + web[web < least].max(initial=least - 20)) / 2)
+
+
 def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 600, rate: float = 0.05) -> QualityModel:
     """Minimise the non-negative risk with the logistic loss by Adam steps over both whole samples."""
     edges = np.quantile(unlabelled, np.linspace(0, 1, BINS + 1)[1:-1], axis=0).T
@@ -90,7 +108,8 @@ def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int =
         slope[:-1] += 1e-4 * theta[:-1]
         mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
         theta = theta - rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-    return QualityModel(edges, theta[:-1], float(theta[-1]))
+    cut = best_cut(theta[good].sum(axis=1), theta[web].sum(axis=1), prior)
+    return QualityModel(edges, theta[:-1], float(np.log(CUT / (1 - CUT))) - cut)
 
 
 def _featured(rows: DataFrame) -> np.ndarray:
@@ -128,7 +147,7 @@ def train(
 
 
 def score_documents(docs: DataFrame, model: QualityModel | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, score) for every row: the estimated probability of good quality (0.5 without a model).
+    """(id, score) for every row: from 0 (poor) to 1, good from ``CUT`` on (0.5 without a model).
 
     Null and empty texts are scored like any other text of length zero.
     """

@@ -157,6 +157,15 @@ def test_quality_model_learns_without_negatives():
     assert model.scores(x).min() > 0.5 > model.scores(y).max()
 
 
+def test_quality_cut_has_the_least_estimated_error():
+    draw = np.random.default_rng(2)
+    good, poor = draw.normal(4, 1, 4000), draw.normal(0, 1, 1000)
+    cut = quality_pu.best_cut(good[:2000], np.concatenate([good[2000:], poor[:500]]), 0.8)
+    wrong = (good < cut).sum() + (poor >= cut).sum()
+    assert wrong <= 1.5 * min((good < c).sum() + (poor >= c).sum() for c in np.linspace(0, 4, 81))
+    assert quality_pu.best_cut(np.ones(3), np.ones(5), 0.5) < 1
+
+
 def test_toxicity_depends_on_the_clause():
     # Made-up sentences.
     scorer = toxicity_grammar.ClauseScorer(["zorb"])
