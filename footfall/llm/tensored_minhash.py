@@ -34,6 +34,8 @@ PIVOTS = 8
 SMALL_BUCKET = 64
 #: Shingles on either side of a block of comparisons, about.
 BLOCK_SHINGLES = 1 << 21
+#: Parts that the classes of one home are dealt into before they find their blocks.
+SALTS = 32
 _SEEDS = mix(np.arange(1, 2 * WIDTH * DEPTH + 1, dtype=np.uint64))
 _CHUNK = 1 << 16
 #: Bits of the filter that finds the texts to compare; beyond some 50 million such texts it lets others through as well.
@@ -178,11 +180,13 @@ def _blocks(divided: DataFrame, percent: int) -> DataFrame:
         return rows.groupBy("home", "band").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias(name))
 
     cuts = cut(members, "rows").join(cut(queries, "columns"), ["home", "band"])
+    cuts = cuts.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salt = F.pmod(F.hash("class"), F.lit(SALTS))
 
     def placed(rows: DataFrame, own: str, other: str, at: str, along: str, query: bool) -> DataFrame:
         block = F.pmod(F.xxhash64("class"), F.col(own)).cast("int").alias(at)
         spread = F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(along)
-        return rows.join(cuts, ["home", "band"]).select("home", "band", "class", "root", F.lit(query).alias("query"), block, spread)
+        return rows.withColumn("salt", salt).join(cuts, ["home", "band", "salt"]).select("home", "band", "class", "root", F.lit(query).alias("query"), block, spread)
 
     return placed(members, "rows", "columns", "i", "j", False).unionByName(placed(queries, "columns", "rows", "j", "i", True))
 
