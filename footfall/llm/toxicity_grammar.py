@@ -3,8 +3,9 @@
 Words become symbols (insult, threat, target, negation, report, other). A cascade
 of small transducers, composed into one, rewrites them: an insult after a negation
 is 'denied', in reported speech 'quoted', with a target in its clause 'directed'; a
-threat counts once it has a target. The weights of a clause's last symbols add up
-to its score, and clauses add up to the document's.
+threat counts once someone means it and it has a target. Strong findings add up to
+the score of a clause and of a document. Of weak ones only the strongest counts, so
+a long text is not rejected for many of them.
 
 Besides the stated words, insults are learned as word beginnings that many toxic
 and hardly any other labelled documents hold, so other languages are covered too.
@@ -24,14 +25,19 @@ from pyspark.sql import functions as F
 from footfall.llm.labelled import sampled, texts_of
 from footfall.llm.tables import stored
 
-INSULTS = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
-THREATS = ("kill", "hurt", "destroy", "shoot", "stab")
-TARGETS = ("you", "your", "he", "she", "they", "them", "him", "her", "these", "those", "people")
-NEGATIONS = ("not", "never", "no", "isn't", "aren't", "don't", "wasn't")
+INSULTS = ("clown", "clowns", "disgusting", "idiot", "idiots", "idiotic", "loser", "losers", "moron", "morons", "moronic", "pathetic", "scum", "scumbag", "scumbags", "stupid", "trash", "worthless")
+#: Forms that can announce an act; 'killed' and the like tell of one.
+THREATS = ("kill", "killing", "hurt", "hurting", "destroy", "destroying", "shoot", "shooting", "stab", "stabbing")
+TARGETS = ("you", "your", "yourself", "he", "she", "they", "them", "him", "her", "these", "those", "people")
+#: Who means a threat, or calls for it.
+INTENTS = ("i", "i'm", "i'll", "i'd", "we", "we're", "we'll", "we'd", "let's", "gonna", "should", "someone", "somebody", "go")
+NEGATIONS = ("not", "never", "no", "isn't", "aren't", "don't", "wasn't", "didn't", "doesn't", "won't", "wouldn't", "can't", "cannot", "couldn't", "shouldn't")
 REPORTS = ("said", "says", "called", "calls", "quoted", "wrote", "alleged", "reportedly")
 
 #: Score of the symbols that the cascade ends with.
 WEIGHTS = {"insult": 1.0, "directed": 1.5, "quoted": 0.3, "denied": 0.2, "menace": 1.5, "threat": 0.1}
+#: From this weight on, findings add up.
+STRONG = 1.0
 MAX_LABELLED = 8_000
 MAX_STEMS = 2_000
 _STEM_LENGTHS = range(4, 11)
@@ -41,10 +47,11 @@ Transducer = dict[tuple, tuple]
 
 
 def _negation(reach: int = 3) -> Transducer:
-    """An insult at most ``reach`` words after a negation is denied."""
+    """An insult or a threat at most ``reach`` words after a negation is denied."""
     rules: Transducer = {(s, "negation"): (reach, "other") for s in range(reach + 1)}
     for left in range(1, reach + 1):
-        rules |= {(left, "insult"): (left - 1, "denied"), (left, "other"): (left - 1, "other"), (left, "target"): (left - 1, "target")}
+        rules |= {(left, symbol): (left - 1, symbol) for symbol in ("other", "target", "intent")}
+        rules |= {(left, symbol): (left - 1, "denied") for symbol in ("insult", "threat")}
     return rules
 
 
@@ -54,9 +61,18 @@ def _report() -> Transducer:
 
 
 def _target() -> Transducer:
-    """An insult after a target is directed; a threat waits for its target."""
-    rules: Transducer = {(s, "target"): (1, "other") for s in (0, 1)}
-    return rules | {(1, "insult"): (1, "directed"), (0, "threat"): (2, "threat"), (1, "threat"): (2, "threat"), (2, "threat"): (2, "threat"), (2, "target"): (1, "menace")}
+    """An insult after a target is directed."""
+    return {(0, "target"): (1, "target"), (1, "insult"): (1, "directed")}
+
+
+def _menace() -> Transducer:
+    """A threat that begins its clause or that someone means is a menace if its target is one of the next two words."""
+    start, told, meant, near, next_to = 0, 1, 2, 3, 4
+    rules: Transducer = {(start, symbol): (told, symbol) for symbol in ("other", "target", "insult", "directed", "quoted", "denied")}
+    rules |= {(state, "intent"): (meant, "other") for state in (start, told, near, next_to)}
+    rules |= {(state, "threat"): (near, "threat") for state in (start, meant, near, next_to)}
+    rules |= {(state, "target"): (meant, "menace") for state in (near, next_to)}
+    return rules | {(near, "other"): (next_to, "other"), (next_to, "other"): (meant, "other")}
 
 
 def compose(first: Transducer, second: Transducer, symbols: Sequence[str]) -> Transducer:
@@ -74,41 +90,56 @@ def compose(first: Transducer, second: Transducer, symbols: Sequence[str]) -> Tr
     return rules
 
 
-_SYMBOLS = ("insult", "threat", "target", "negation", "report", "other")
+_SYMBOLS = ("insult", "threat", "target", "intent", "negation", "report", "other")
 
 
 def _grammar() -> tuple[Transducer, tuple]:
-    speech = compose(_report(), _negation(), _SYMBOLS)
-    # States of a composition start at (0, 0), so the next one maps that to its own start.
-    renamed = {(0 if s == (0, 0) else s, x): (0 if t == (0, 0) else t, y) for (s, x), (t, y) in speech.items()}
-    return compose(renamed, _target(), _SYMBOLS), (0, 0)
+    whole = _report()
+    for step in (_negation(), _target(), _menace()):
+        composed = compose(whole, step, _SYMBOLS)
+        # States of a composition start at (0, 0), so the next one maps that to its own start.
+        whole = {(0 if s == (0, 0) else s, x): (0 if t == (0, 0) else t, y) for (s, x), (t, y) in composed.items()}
+    return whole, 0
+
+
+def strength(weights: Sequence[float]) -> float:
+    """The sum of the strong weights or, without any, the largest of the weak ones."""
+    return sum(w for w in weights if w >= STRONG) or max(weights, default=0.0)
 
 
 _CLAUSE_END = regex.compile(r"[.!?;:\n]+")
 _LETTERS = regex.compile(r"\p{L}{4,}")
-_WORD = regex.compile(r"[\w'’]+")
-_FIXED = {w: kind for kind, words in (("target", TARGETS), ("negation", NEGATIONS), ("report", REPORTS)) for w in words}
+_WORD = regex.compile(r"\w[\w']*")
+_FIXED = {w: kind for kind, words in (("target", TARGETS), ("intent", INTENTS), ("negation", NEGATIONS), ("report", REPORTS)) for w in words}
 
 
 class ClauseScorer:
-    """Finds and scores the clauses of a text that hold an insult or a threat."""
+    """Finds and scores the clauses of a text that hold an insult or a threat.
+
+    Stated words match as whole words, ``stems`` as beginnings of words.
+    """
 
     def __init__(self, stems: Sequence[str]):
+        stems = set(stems)
         self.finder = ahocorasick.Automaton()
-        for kind, words in (("threat", THREATS), ("insult", {*INSULTS, *stems})):
-            for word in words:
-                self.finder.add_word(word, (len(word), kind))
+        stated = dict.fromkeys(INSULTS, "insult") | dict.fromkeys(THREATS, "threat")
+        for word in {*stated, *stems}:
+            self.finder.add_word(word, (len(word), stated.get(word), word in stems))
         self.finder.make_automaton()
         self.rules, self.start = _grammar()
 
     def clauses(self, text: str) -> Iterator[tuple[int, int, float]]:
         """(begin, end, score) of each clause with a hit, in characters of the lower-case text."""
-        text = text.lower()
+        text = text.lower().replace("’", "'")
         hits: dict[int, str] = {}
-        for last, (size, kind) in self.finder.iter(text):
+        for last, (size, stated, stem) in self.finder.iter(text):
             begin = last - size + 1
-            if begin == 0 or not text[begin - 1].isalnum():
-                hits[begin] = kind
+            if begin and text[begin - 1].isalnum():
+                continue
+            if stated and not text[last + 1 : last + 2].isalnum():
+                hits[begin] = stated
+            elif stem:
+                hits[begin] = "insult"
         end = 0
         for at in sorted(hits):
             if at < end:
@@ -116,12 +147,12 @@ class ClauseScorer:
             begin = max((text.rfind(mark, end, at) + 1 for mark in ".!?;:\n"), default=0) or end
             close = _CLAUSE_END.search(text, at)
             end = close.start() if close else len(text)
-            state, score = self.start, 0.0
+            state, weights = self.start, []
             for word in _WORD.finditer(text, begin, end):
                 symbol = hits.get(word.start()) or _FIXED.get(word[0], "other")
                 state, out = self.rules[state, symbol]
-                score += WEIGHTS.get(out, 0.0)
-            yield begin, end, score
+                weights.append(WEIGHTS.get(out, 0.0))
+            yield begin, end, strength(weights)
 
 
 def _stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,7 +201,7 @@ def score_documents(docs: DataFrame, stems: Sequence[str] = (), id_col: str = "d
         scorer = ClauseScorer(stems)
         for batch in batches:
             found = [[{"begin": b, "end": e, "score": s} for b, e, s in scorer.clauses(t.as_py() or "")] for t in batch.column(1)]
-            scores = [1 - exp(-sum(c["score"] for c in clauses)) for clauses in found]
+            scores = [1 - exp(-strength([c["score"] for c in clauses])) for clauses in found]
             kind = pa.list_(pa.struct([("begin", pa.int32()), ("end", pa.int32()), ("score", pa.float64())]))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64()), pa.array(found, kind)], [id_col, "score", "clauses"])
 

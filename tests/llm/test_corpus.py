@@ -174,6 +174,21 @@ def test_toxicity_depends_on_the_clause():
     assert score("I will kill you") > 1 > score("kill the process") and score("") == 0 and score("zorbing") == 1
 
 
+def test_clean_texts_pass_however_long_they_are(spark):
+    # Made-up sentences.
+    clean = [
+        "A stable build helps you",
+        "The storm killed three people and hurt others. " * 50,
+        "kill the process, then destroy the stable volume, shoot the film, stab the potatoes " * 20,
+        "She said he is an idiot. " * 20,
+        "I didn't mean to hurt you. " * 20,
+    ]
+    toxic = ["I'll kill you", "we are going to hurt her", "Kill yourself", "you are idiots", "A quiet day. " * 500 + "You ’idiot’."]
+    rows = spark.createDataFrame(list(enumerate(clean + toxic)), "doc_id INT, text STRING")
+    scores = {r["doc_id"]: r["score"] for r in toxicity_grammar.score_documents(rows).collect()}
+    assert [i for i, s in sorted(scores.items()) if s >= 0.3] == list(range(len(clean), len(clean + toxic)))
+
+
 def test_transcript_roles():
     # A made-up conversation.
     text = "User: hello\nmore\nAssistant: hi there"
