@@ -270,7 +270,15 @@ def near_copies(
     )
 
 
-def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The documents left when one of each group of near duplicates stays, with all their columns."""
-    dropped = near_copies(docs, id_col=id_col, **options).where("NOT kept").select(F.col(id_col).alias("_id"))
-    return docs.join(dropped, docs[id_col].eqNullSafe(dropped["_id"]), "left_anti")
+def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """The documents left when one of each group of near duplicates stays, with all their columns.
+
+    The one with the smallest id stays. Ids may be null or repeated: id and text
+    together tell documents apart. Of repeated rows with the same id and text, one stays.
+    """
+    # The smallest of these is the smallest id; null ids come last.
+    identity = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash"))
+    named = docs.select(identity.alias("_row"), F.col(text_col).alias("_text"))
+    dropped = near_copies(named, id_col="_row", text_col="_text", **options).where("NOT kept").select("_row")
+    rows = docs.select(identity.alias("_row"), F.struct("*").alias("_document"))
+    return rows.join(dropped, "_row", "left_anti").dropDuplicates(["_row"]).select("_document.*")

@@ -113,6 +113,11 @@ _WORD = regex.compile(r"\w[\w']*")
 _FIXED = {w: kind for kind, words in (("target", TARGETS), ("intent", INTENTS), ("negation", NEGATIONS), ("report", REPORTS)) for w in words}
 
 
+def document_score(clauses: Sequence[float]) -> float:
+    """The score of a document, from 0 (no finding) towards 1, from those of its clauses."""
+    return 1 - exp(-strength(clauses))
+
+
 class ClauseScorer:
     """Finds and scores the clauses of a text that hold an insult or a threat.
 
@@ -154,6 +159,10 @@ class ClauseScorer:
                 weights.append(WEIGHTS.get(out, 0.0))
             yield begin, end, strength(weights)
 
+    def score(self, text: str) -> float:
+        """From 0 (no finding) towards 1."""
+        return document_score([score for _, _, score in self.clauses(text)])
+
 
 def _stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The distinct beginnings of the words of each text."""
@@ -201,7 +210,7 @@ def score_documents(docs: DataFrame, stems: Sequence[str] = (), id_col: str = "d
         scorer = ClauseScorer(stems)
         for batch in batches:
             found = [[{"begin": b, "end": e, "score": s} for b, e, s in scorer.clauses(t.as_py() or "")] for t in batch.column(1)]
-            scores = [1 - exp(-strength([c["score"] for c in clauses])) for clauses in found]
+            scores = [document_score([c["score"] for c in clauses]) for clauses in found]
             kind = pa.list_(pa.struct([("begin", pa.int32()), ("end", pa.int32()), ("score", pa.float64())]))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64()), pa.array(found, kind)], [id_col, "score", "clauses"])
 
@@ -209,7 +218,13 @@ def score_documents(docs: DataFrame, stems: Sequence[str] = (), id_col: str = "d
     return docs.select(id_col, text_col).mapInArrow(run, f"`{id_col}` {id_type}, score double, clauses array<struct<begin:int,end:int,score:double>>")
 
 
-def drop_toxic(docs: DataFrame, stems: Sequence[str] = (), threshold: float = 0.3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that score below ``threshold``, with all their columns."""
-    toxic = score_documents(docs, stems, id_col, text_col).where(F.col("score") >= threshold).select(F.col(id_col).alias("_id")).distinct()
-    return docs.join(toxic, docs[id_col].eqNullSafe(toxic["_id"]), "left_anti")
+def drop_toxic(docs: DataFrame, stems: Sequence[str] = (), threshold: float = 0.3, text_col: str = "text") -> DataFrame:
+    """The documents that score below ``threshold``, with all their columns; each row is judged by its own text."""
+    stems = list(stems)
+
+    def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        scorer = ClauseScorer(stems)
+        for texts in batches:
+            yield pa.array([scorer.score(t.as_py() or "") for t in texts], pa.float64())
+
+    return docs.where(F.arrow_udf(scores, "double")(F.col(text_col)) < threshold)

@@ -125,6 +125,19 @@ def test_near_copies_among_many_versions_of_a_text(spark, monkeypatch):
         assert [found[i] for i in range(len(texts))] == want
 
 
+def test_rows_that_share_an_id_are_judged_by_their_own_text(spark):
+    # Made-up texts, two of them insulting.
+    base = " ".join(f"{WORDS[i % 12]}{i}" for i in range(80))
+    texts = [(None, "you are an idiot"), (None, "a quiet day"), (7, "you idiot"), (7, "a loud day"), (1, base), (None, base + " more"), (7, base + " end"), (7, base + " fin")]
+    rows = spark.createDataFrame(texts, "doc_id INT, text STRING")
+    left = toxicity_grammar.drop_toxic(rows)
+    assert sorted(r["text"] for r in left.collect()) == sorted(t for _, t in texts if "idiot" not in t)
+    kept = tensored_minhash.drop_near_copies(left)
+    assert kept.columns == rows.columns and sorted(r["text"] for r in kept.collect()) == sorted(["a quiet day", "a loud day", base])
+    same = rows.where("text LIKE '% end' OR text LIKE '% fin'")
+    assert tensored_minhash.drop_near_copies(same.unionByName(same)).count() == 1
+
+
 def test_mix_comes_near_its_targets(spark, docs):
     sized = spark.range(3000).select(
         F.col("id").alias("doc_id"), F.repeat(F.lit("w "), (F.col("id") % 50).cast("int")).alias("text"), F.when(F.col("id") % 10 > 0, F.lit("s")).alias("source")
