@@ -1,20 +1,22 @@
 """Toxicity by a weighted finite-state grammar over clauses.
 
-Words become symbols (insult, threat, target, negation, report, other). A cascade
+Words become symbols (insult, slight, threat, target, negation and others). A cascade
 of small transducers, composed into one, rewrites them: an insult after a negation
 is 'denied', in reported speech 'quoted', with a target in its clause 'directed'; a
 threat counts once someone means it and it has a target. Strong findings add up to
 the score of a clause and of a document. Of weak ones only the strongest counts, so
 a long text is not rejected for many of them.
 
-Besides the stated words, insults are learned as word beginnings that many toxic
-and hardly any other labelled documents hold, so other languages are covered too.
+Besides the stated words, insults are learned as word beginnings that labelled toxic
+documents hold far more often than others, beyond chance. All labels count, so more
+of them find rarer words, in any language.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
-from math import exp
+from math import exp, log
 
 import ahocorasick
 import pyarrow as pa
@@ -22,30 +24,54 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.labelled import sampled, texts_of
 from footfall.llm.tables import stored
 
-INSULTS = ("clown", "clowns", "disgusting", "idiot", "idiots", "idiotic", "loser", "losers", "moron", "morons", "moronic", "pathetic", "scum", "scumbag", "scumbags", "stupid", "trash", "worthless")
+#: Words that insult wherever they stand.
+INSULTS = (
+    "arsehole arseholes asshole assholes bastard bastards bitch bitches cretin cretins cunt cunts dickhead dickheads dimwit dimwits"
+    " dipshit dipshits douchebag douchebags dumbass dumbasses fuckwit fuckwits halfwit halfwits idiot idiots imbecile imbeciles"
+    " jackass jackasses lowlife lowlifes moron morons motherfucker motherfuckers nitwit nitwits retard retards scumbag scumbags"
+    " shithead shitheads slut sluts twat twats wanker wankers whore whores"
+    " arschloch arschlöcher dummkopf hurensohn hurensöhne schlampe vollidiot vollidioten wichser"
+    " abruti abrutis connard connards connasse enculé enculés salope salopes"
+    " cabrón cabrones gilipollas hijoputa imbécil imbéciles pendejo pendejos"
+).split()
+#: Words that insult only if said of someone: 'you are garbage', but not 'take out the garbage'.
+SLIGHTS = (
+    "brainless clown clowns contemptible coward cowards creep creeps despicable dirt disgusting dumb filth filthy fool fools freak freaks garbage"
+    " hideous loser losers parasite parasites pathetic pig pigs rat rats repulsive revolting scum stupid swine trash ugly vermin vile worthless"
+).split()
+SUBJECTS = ("you", "you're", "he", "he's", "she", "she's", "they", "they're")
+#: Words that may stand between a subject and what is said of it.
+LINKS = "a absolute all an and are but complete fucking is just little nothing really so such the total utterly was were".split()
 #: Forms that can announce an act; 'killed' and the like tell of one.
 THREATS = ("kill", "killing", "hurt", "hurting", "destroy", "destroying", "shoot", "shooting", "stab", "stabbing")
-TARGETS = ("you", "your", "yourself", "he", "she", "they", "them", "him", "her", "these", "those", "people")
+TARGETS = ("your", "yourself", "them", "him", "her", "these", "those", "people")
 #: Who means a threat, or calls for it.
 INTENTS = ("i", "i'm", "i'll", "i'd", "we", "we're", "we'll", "we'd", "let's", "gonna", "should", "someone", "somebody", "go")
 NEGATIONS = ("not", "never", "no", "isn't", "aren't", "don't", "wasn't", "didn't", "doesn't", "won't", "wouldn't", "can't", "cannot", "couldn't", "shouldn't")
 REPORTS = ("said", "says", "called", "calls", "quoted", "wrote", "alleged", "reportedly")
 
 #: Score of the symbols that the cascade ends with.
-WEIGHTS = {"insult": 1.0, "directed": 1.5, "quoted": 0.3, "denied": 0.2, "menace": 1.5, "threat": 0.1}
+WEIGHTS = {"insult": 1.0, "directed": 1.5, "quoted": 0.3, "denied": 0.2, "menace": 1.5, "threat": 0.1, "slight": 0.1}
 #: From this weight on, findings add up.
 STRONG = 1.0
-MAX_LABELLED = 8_000
-MAX_STEMS = 2_000
+#: Labelled texts that must hold a stem, and how many stems may pass by chance.
+LEAST_TEXTS = 5
+BY_CHANCE = 0.05
+_FLUSH = 1 << 18
 _STEM_LENGTHS = range(4, 11)
 
 #: (state, symbol) -> (next state, new symbol); symbols without an entry pass and leave the state as it is.
 Transducer = dict[tuple, tuple]
 
 
+def _predicate() -> Transducer:
+    """A slight is an insult if only linking words or others of its kind part it from a subject."""
+    rules: Transducer = {(state, "subject"): (1, "target") for state in (0, 1)} | {(state, "link"): (state, "other") for state in (0, 1)}
+    return rules | {(1, "slight"): (1, "insult")} | {(1, symbol): (0, symbol) for symbol in ("other", "target", "threat", "intent", "report")}
+
+
 def _negation(reach: int = 3) -> Transducer:
     """An insult or a threat at most ``reach`` words after a negation is denied."""
     rules: Transducer = {(s, "negation"): (reach, "other") for s in range(reach + 1)}
@@ -90,12 +116,12 @@ def compose(first: Transducer, second: Transducer, symbols: Sequence[str]) -> Tr
     return rules
 
 
-_SYMBOLS = ("insult", "threat", "target", "intent", "negation", "report", "other")
+_SYMBOLS = ("insult", "slight", "threat", "subject", "link", "target", "intent", "negation", "report", "other")
 
 
 def _grammar() -> tuple[Transducer, tuple]:
-    whole = _report()
-    for step in (_negation(), _target(), _menace()):
+    whole = _predicate()
+    for step in (_report(), _negation(), _target(), _menace()):
         composed = compose(whole, step, _SYMBOLS)
         # States of a composition start at (0, 0), so the next one maps that to its own start.
         whole = {(0 if s == (0, 0) else s, x): (0 if t == (0, 0) else t, y) for (s, x), (t, y) in composed.items()}
@@ -110,7 +136,7 @@ def strength(weights: Sequence[float]) -> float:
 _CLAUSE_END = regex.compile(r"[.!?;:\n]+")
 _LETTERS = regex.compile(r"\p{L}{4,}")
 _WORD = regex.compile(r"\w[\w']*")
-_FIXED = {w: kind for kind, words in (("target", TARGETS), ("intent", INTENTS), ("negation", NEGATIONS), ("report", REPORTS)) for w in words}
+_FIXED = {w: kind for kind, words in (("link", LINKS), ("subject", SUBJECTS), ("target", TARGETS), ("intent", INTENTS), ("negation", NEGATIONS), ("report", REPORTS)) for w in words}
 
 
 def document_score(clauses: Sequence[float]) -> float:
@@ -127,7 +153,7 @@ class ClauseScorer:
     def __init__(self, stems: Sequence[str]):
         stems = set(stems)
         self.finder = ahocorasick.Automaton()
-        stated = dict.fromkeys(INSULTS, "insult") | dict.fromkeys(THREATS, "threat")
+        stated = dict.fromkeys(INSULTS, "insult") | dict.fromkeys(SLIGHTS, "slight") | dict.fromkeys(THREATS, "threat")
         for word in {*stated, *stems}:
             self.finder.add_word(word, (len(word), stated.get(word), word in stems))
         self.finder.make_automaton()
@@ -141,10 +167,10 @@ class ClauseScorer:
             begin = last - size + 1
             if begin and text[begin - 1].isalnum():
                 continue
-            if stated and not text[last + 1 : last + 2].isalnum():
-                hits[begin] = stated
-            elif stem:
+            if stem:
                 hits[begin] = "insult"
+            elif stated and not text[last + 1 : last + 2].isalnum():
+                hits.setdefault(begin, stated)
         end = 0
         for at in sorted(hits):
             if at < end:
@@ -164,38 +190,64 @@ class ClauseScorer:
         return document_score([score for _, _, score in self.clauses(text)])
 
 
-def _stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct beginnings of the words of each text."""
+def _stem_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(stem, toxic, clean): in how many texts a word begins so; the empty stem counts all texts. A stem may come several times."""
+    counts: tuple[Counter, Counter] = (Counter(), Counter())
+
+    def flushed() -> pa.RecordBatch:
+        stems = list(counts[0].keys() | counts[1].keys())
+        columns = [pa.array([counts[toxic][stem] for stem in stems], pa.int64()) for toxic in (1, 0)]
+        for own in counts:
+            own.clear()
+        return pa.RecordBatch.from_arrays([pa.array(stems, pa.string()), *columns], ["stem", "toxic", "clean"])
+
     for batch in batches:
-        words = [set(_LETTERS.findall((t.as_py() or "").lower())) for t in batch.column(1)]
-        stems = [list({w[:n] for w in own for n in _STEM_LENGTHS if len(w) >= n}) for own in words]
-        yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int32()), pa.array(stems, pa.list_(pa.string()))], ["toxic", "stems"])
+        for toxic, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            words = set(_LETTERS.findall(text.as_py().lower()))
+            counts[toxic].update({"", *(w[:n] for w in words for n in _STEM_LENGTHS if len(w) >= n)})
+            if len(counts[0]) + len(counts[1]) > _FLUSH:
+                yield flushed()
+    yield flushed()
+
+
+def _labelled_texts(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(toxic, text) of all labelled documents; equal texts count once, as toxic if one of them is."""
+    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash"), F.col(text_col).alias("text")).where("text IS NOT NULL")
+    known = labels.where("toxic IN (0, 1)").select(F.col(id_col).alias("id"), F.col("toxic").cast("int").alias("toxic"))
+    # Ids and hashes find the texts to read, so that each text is shuffled once at most.
+    chosen = texts.select("id", "hash").join(known, "id").groupBy("hash").agg(F.max("toxic").alias("toxic"), F.min("id").alias("id"))
+    return texts.join(chosen, ["id", "hash"]).dropDuplicates(["id", "hash"]).select("toxic", "text")
 
 
-def learn_stems(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED, id_col: str = "doc_id", text_col: str = "text") -> list[str]:
+def learn_stems(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> list[str]:
     """Word beginnings that mark toxic documents.
 
-    ``labels`` holds (id, toxic). At most ``max_labelled`` labelled documents are
-    read. A stem must be in at least five and two percent of the toxic texts, and
-    fifty times as often there as in others. Of nested stems the longest that
-    keeps nearly all of the toxic texts stands for all. Equal texts count once.
+    ``labels`` holds (id, toxic). A stem must be in at least ``LEAST_TEXTS`` toxic
+    texts and fifty times as often there as in others, and so far from an even
+    spread that among all stems fewer than ``BY_CHANCE`` would be by luck. Of nested
+    stems the longest that keeps nearly all of the toxic texts stands for all.
     """
-    chosen = sampled(labels.where("toxic IN (0, 1)").select(id_col, "toxic"), max_labelled, id_col)
-    rows = texts_of(docs.select(id_col, F.col(text_col).alias("text")), chosen, id_col).where("text IS NOT NULL")
-    rows = rows.groupBy(F.xxhash64("text")).agg(F.max("toxic").alias("toxic"), F.any_value("text").alias("text")).select("toxic", "text")
-    rows = stored(rows.mapInArrow(_stems, "toxic int, stems array<string>"), "labelled-stems")
-    counts = rows.select("toxic", F.explode("stems").alias("stem")).groupBy("stem")
-    counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
-    all_rows = rows.groupBy("toxic").count().collect()
-    total = {0: 1, 1: 1} | {r["toxic"]: r["count"] for r in all_rows}
-    marked = counts.where((F.col("toxic") >= max(5, 0.02 * total[1])) & (F.col("toxic") / total[1] >= 50 * F.col("clean") / total[0]))
-    found = {r["stem"]: r["toxic"] for r in marked.orderBy(F.desc("toxic"), "stem").limit(MAX_STEMS).collect()}
+    counts = _labelled_texts(docs, labels, id_col, text_col).mapInArrow(_stem_counts, "stem string, toxic long, clean long")
+    counts = counts.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    counts = stored(counts.where(F.col("toxic") + F.col("clean") >= LEAST_TEXTS), "stem-counts")
+    total = counts.where("stem = ''").first()
+    if total is None or not total["toxic"] or not total["clean"]:
+        return []
+    toxic, clean, both = F.col("toxic"), F.col("clean"), F.col("toxic") + F.col("clean")
+    share = total["toxic"] / (total["toxic"] + total["clean"])
+    # Chernoff's bound on the binomial tail: the logarithm of how unlikely so many toxic texts are.
+    surprise = toxic * F.log(toxic / both / share) + F.when(clean > 0, clean * F.log(clean / both / (1 - share))).otherwise(0)
+    often = toxic / total["toxic"] >= 50 * clean / total["clean"]
+    marked = counts.where((toxic >= LEAST_TEXTS) & often & (surprise >= log(counts.count() / BY_CHANCE)) & (F.col("stem") != ""))
+    found = {r["stem"]: r["toxic"] for r in marked.toLocalIterator()}
     kept: list[str] = []
+    covered: dict[str, int] = {}
     for stem in sorted(found, key=len, reverse=True):
         shorter = found.get(stem[:-1])
-        longer_does = any(k.startswith(stem) and found[k] >= 0.9 * found[stem] for k in kept)
-        if not longer_does and (shorter is None or found[stem] >= 0.9 * shorter):
+        if covered.get(stem, 0) < 0.9 * found[stem] and (shorter is None or found[stem] >= 0.9 * shorter):
             kept.append(stem)
+            for n in _STEM_LENGTHS:
+                covered[stem[:n]] = max(covered.get(stem[:n], 0), found[stem])
     return sorted(kept)
 
 

@@ -202,6 +202,24 @@ def test_clean_texts_pass_however_long_they_are(spark):
     assert [i for i, s in sorted(scores.items()) if s >= 0.3] == list(range(len(clean), len(clean + toxic)))
 
 
+def test_more_labels_find_rarer_insults(spark):
+    # Made-up words; each insult is in one percent of the toxic texts.
+    word = lambda i: "abcdefghij"[i % 10] * 3 + "klmnopqrst"[i // 10 % 10] * 3
+    rows = [(i, f"some {WORDS[i % 12]} {word(i // 10)} here" if i % 10 == 0 else f"some {WORDS[i % 12]} here", int(i % 10 == 0)) for i in range(20_000)]
+    rows = [(i, f"{text} {i}", toxic) for i, text, toxic in rows]
+    docs = spark.createDataFrame(rows, "doc_id INT, text STRING, toxic INT")
+    stems = toxicity_grammar.learn_stems(docs.drop("toxic"), docs.select("doc_id", "toxic"))
+    scorer = toxicity_grammar.ClauseScorer(stems)
+    assert all(scorer.score(word(i)) > 0.3 for i in range(100)) and not any(scorer.score(w) for w in ["some", "here", *WORDS])
+
+
+def test_slights_count_if_said_of_someone():
+    # Made-up sentences.
+    scorer = toxicity_grammar.ClauseScorer([])
+    assert min(map(scorer.score, ["You are a worthless freak", "they're vermin", "What an imbecile"])) > 0.3
+    assert max(map(scorer.score, ["Take out your garbage", "The rats ate it", "You are not stupid", "They sold worthless stock"])) < 0.3
+
+
 def test_transcript_roles():
     # A made-up conversation.
     text = "User: hello\nmore\nAssistant: hi there"
