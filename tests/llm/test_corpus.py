@@ -238,6 +238,25 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert new[2]["text"] != mail and [new[i]["text"] for i in (3, 4, 5)] == [None, "", "nothing here"]
 
 
+def test_spellings_of_one_value_share_a_surrogate(spark):
+    # Made-up personal data.
+    found = {
+        "card": ["4111 1111 1111 1111", "4111-1111-1111-1111", "4111111111111111"],
+        "phone": ["+1-555-010-2030", "(555) 010-2030", "+1 (555) 010-2030", "+15550102030", "555.010.2030"],
+        "name": ["Dr. Smith", "Mr Smith", "Mr. Smith", "Mr. John Smith", "Prof. J. Smith"],
+    }
+    rows = spark.createDataFrame([(kind, i, f"so {v}, then") for kind, own in found.items() for i, v in enumerate(own)], "kind STRING, i INT, text STRING")
+    new = {(r["kind"], r["i"]): r["text"][3:-6] for r in surrogates.replace_personal_data(rows, "key").collect()}
+    for kind in ("card", "phone"):
+        own = [new[kind, i] for i in range(len(found[kind]))]
+        assert len({re.sub(r"\D", "", v)[-10:] for v in own}) == 1
+        assert [re.sub(r"\d", "0", v) for v in own] == [re.sub(r"\d", "0", v) for v in found[kind]]
+        assert not {re.sub(r"\D", "", v)[-10:] for v in own} & {"1111111111", "5550102030"}
+    names = [new["name", i].split() for i in range(5)]
+    assert len({n[-1] for n in names}) == 1 and names[0][-1] != "Smith" and names[3][1] != "John"
+    assert [n[0] for n in names] == ["Dr.", "Mr", "Mr.", "Mr.", "Prof."] and len(names[4]) == 3
+
+
 def test_surrogates_keep_other_columns_and_rows(spark):
     # Made-up personal data.
     rows = [(1, "a.b@x.org", "f", 5), (1, "call +1 (555) 010-2030, Mr. Smith9@x.org", "g", 5), (None, None, "h", 5), (None, "a.b@x.org", "i", 5)]
