@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 from footfall.llm import (
     block_naming,
     byte_bpe,
+    pivot_search,
     quality_pu,
     slot_sharding,
     source_mixing,
     surrogates,
     tensored_minhash,
     toxicity_grammar,
+    vector_codes,
     weighted_fingerprints,
+    whitening,
 )
 from footfall.llm.labelled import fold
 from footfall.session import scratch_path
@@ -92,3 +95,22 @@ def without_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """
     key = os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
     return surrogates.replace_personal_data(documents(spark, folder).select("doc_id", "text"), key).select("doc_id", "n_replaced", "text")
+
+
+def embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/embeddings.parquet")
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as a code of four bytes, with what the code loses."""
+    return vector_codes.compress(embeddings(spark, folder))
+
+
+def best_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The five embeddings with the highest inner product for every fiftieth one."""
+    return pivot_search.top_matches(embeddings(spark, folder), F.col("vec_id") % 50 == 0)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the sixteen leading components, uncorrelated and of unit variance."""
+    return whitening.whiten(embeddings(spark, folder))
