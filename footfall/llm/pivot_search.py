@@ -176,7 +176,7 @@ def top_matches(vectors: DataFrame, asked: Column, k: int = 5, id_col: str = "ve
     queries = index.where("asked").withColumn("floor", F.lit(float("-inf")).cast(DoubleType()))
     cells = math.ceil(queries.count() / cell)
     edges = queries.approxQuantile("spot", [i / cells for i in range(1, cells)], 1 / (4 * cells)) if cells > 1 else []
-    place = F.size(F.filter(F.array(*map(F.lit, edges)), lambda e: e <= F.col("spot"))) if edges else F.lit(0)
+    place = F.size(F.filter(F.array(*map(F.lit, edges)).cast("array<double>"), lambda e: e <= F.col("spot")))
     queries, rows = queries.withColumn("cell", place), index.withColumn("cell", place)
     found = _found(queries, rows, k, pivots)
     best = Window.partitionBy("row").orderBy(F.desc("score"), F.col("id").asc_nulls_last())
