@@ -66,12 +66,12 @@ def ingest_payloads(payloads: DataFrame, history: str, roster: str, quarantine:
     try:
         keep = ["payload_id", "fetched_at", "batch_id"]
         cols = [*keep[:2], "element_no", "sniffer", "client", "power", "time", "batch_id"]
-        merge_partitions(envelopes.flatten_feed(parsed, "power", keep).select(*cols), history, ["batch_id"], "payload_id", parsed)
-        merge_partitions(envelopes.flatten_feed(parsed, "client", keep).select(*cols), roster, ["batch_id"], "payload_id", parsed)
+        merge_partitions(envelopes.flatten_feed(parsed, "power", keep).select(*cols), history, "batch_id", "payload_id", parsed)
+        merge_partitions(envelopes.flatten_feed(parsed, "client", keep).select(*cols), roster, "batch_id", "payload_id", parsed)
         bad = parsed.where(F.col("reason").isNotNull()).select(
             "payload_id", "gateway_id", "fetched_at", "reason", "body", "batch_id"
         )
-        merge_partitions(bad, quarantine, ["batch_id"], "payload_id", parsed)
+        merge_partitions(bad, quarantine, "batch_id", "payload_id", parsed)
     finally:
         parsed.unpersist()
 

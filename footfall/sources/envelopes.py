@@ -58,12 +58,15 @@ def parse_envelopes(payloads: DataFrame, body: str = "body") -> DataFrame:
     malformed (not JSON), not_object, missing_array (a field absent),
     not_array (a field present but not an array).
     """
-    # Parsed as the first of two elements, a body with anything after its document gives more or none.
-    pair = _as_array(F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit(",0]"))))
+    # The parser ignores text after a document. So a body is parsed as the first element of an array
+    # that ends in its own hash; only a body that is one whole document leaves the hash in second place.
+    mark = F.xxhash64(body)
+    pair = _as_array(F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit(","), mark.cast("string"), F.lit("]"))))
     blank = F.col(body).rlike(r"^\s*$")
     # One row from an array of one: filters stay above it, so each body is parsed once.
     parsed = payloads.select("*", F.inline(F.array(F.struct(F.when(~blank, pair).alias("_pair")))))
-    parsed = parsed.withColumn("_doc", F.when(F.size("_pair") == 2, F.get("_pair", F.lit(0))))
+    whole = (F.size("_pair") == 2) & (F.try_variant_get(F.get("_pair", F.lit(1)), "$", "long") == mark)
+    parsed = parsed.withColumn("_doc", F.when(whole, F.get("_pair", F.lit(0))))
     parsed = parsed.withColumn("_obj", _as_object(F.col("_doc")))
     has_c = F.map_contains_key("_obj", "client")
     has_p = F.map_contains_key("_obj", "power")

@@ -100,7 +100,27 @@ def test_ingest_rerun_replaces_rows(spark, payloads, tmp_path):
 
 def test_bodies_with_text_after_the_document_or_only_white_space(spark):
     # Made up for the test.
-    bodies = ['{"client":[],"power":[]} xyz', '{"client":[],"power":[]}{"client":[]}', " \n\t", '{"client":[],"power":[]}\n', "null", "[]"]
+    good = '{"client":[],"power":[]}'
+    bodies = [good + " xyz", good + '{"client":[]}', " \n\t", good + "\n", "null", "[]"]
+    # Arrays without their first bracket.
+    bodies += [f"{good},{good}]", f"{good},0]", f"{good}]", f"{good},{good}"]
     rows = spark.createDataFrame(list(enumerate(bodies)), "payload_id BIGINT, body STRING")
     reasons = {r["payload_id"]: r["reason"] for r in envelopes.parse_envelopes(rows).collect()}
-    assert reasons == {0: "malformed", 1: "malformed", 2: "empty", 3: None, 4: "not_object", 5: "not_object"}
+    assert reasons == {0: "malformed", 1: "malformed", 2: "empty", 3: None, 4: "not_object", 5: "not_object", **dict.fromkeys(range(6, 10), "malformed")}
+
+
+def test_a_corrected_body_replaces_its_samples_and_its_quarantine_row(spark, payloads, tmp_path):
+    paths = [str(tmp_path / n) for n in ("history", "roster", "quarantine")]
+
+    def ingest_one(body, payload_id=1):
+        day = datetime.datetime(2026, 3, 1, 12, 0, 0)
+        ingest.ingest_payloads(spark.createDataFrame([(payload_id, 7, day, body)], payloads.schema), *paths)
+        return [spark.read.schema("payload_id BIGINT").parquet(p).count() for p in paths]
+
+    assert ingest_one(GOOD, 2) == [2, 1, 0]
+    assert ingest_one(GOOD) == [4, 2, 0]
+    assert ingest_one("{oops") == [2, 1, 1]
+    assert ingest_one('{"client":[],"power":[]}') == [2, 1, 0]
+    # The last samples of a day can go as well.
+    assert ingest_one("{oops", 2) == [0, 0, 1]
+    assert ingest_one(GOOD, 2) == [2, 1, 0]
