@@ -98,13 +98,19 @@ def merge_slices(slices: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+#: The summary of a stretch of a device's time, see ``merge_stretches``.
+STRETCH_COLUMNS = ["_lo", "_hi", "_inner", "_tail", "_n", "_sp", "_cp"]
+
+
 def merge_stretches(parts: DataFrame, keys: Sequence[str], order: str, visit_gap: int) -> DataFrame:
     """Merge summaries of consecutive stretches of time into one per key.
 
     A summary holds the first and last time (_lo, _hi), the largest step between
-    neighbouring times (_inner, NULL for a single time) and the start of the last
-    visit (_tail), visits being more than ``visit_gap`` seconds apart. Merged
-    summaries can be merged again.
+    neighbouring times (_inner, NULL for a single time), the start of the last
+    visit (_tail), visits being more than ``visit_gap`` seconds apart, and the
+    number of samples, the sum of their powers and the number of powers (_n, _sp,
+    _cp). Merged summaries can be merged again. Summaries of one and the same
+    second may repeat.
     """
     keys = list(keys)
     step = F.col("_lo") - F.lag("_hi").over(Window.partitionBy(*keys).orderBy(order))
@@ -114,6 +120,7 @@ def merge_stretches(parts: DataFrame, keys: Sequence[str], order: str, visit_gap
     return parts.withColumn("_step", step).groupBy(*keys).agg(
         F.min("_lo").alias("_lo"),
         F.max("_hi").alias("_hi"),
-        F.max(F.greatest("_inner", "_step")).alias("_inner"),
+        F.max(F.greatest("_inner", F.nullif("_step", F.lit(0)))).alias("_inner"),
         F.max(starts).alias("_tail"),
+        *[F.sum(c).alias(c) for c in ("_n", "_sp", "_cp")],
     )

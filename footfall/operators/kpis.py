@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.config import DEFAULT_SLICE_SECONDS, DEFAULT_THRESHOLDS, SECONDS_PER_DAY, Thresholds
-from footfall.functions.ordering import merge_stretches, time_slice
+from footfall.functions.ordering import STRETCH_COLUMNS, merge_stretches, time_slice
 from footfall.operators.profiles import device_profiles, legacy_max_gap, legacy_ranks, usable
 
 KPI_METRICS = [
@@ -44,6 +44,9 @@ KPI_COLUMNS = ["report_time", "tenant", *KPI_METRICS]
 
 GAP_MODES = ("consecutive", "pair_count")
 
+# Days whose summaries are merged before those of a device's whole history are.
+SPAN_DAYS = 32
+
 
 def processing_time() -> Column:
     """Wall-clock report stamp in whole Unix seconds."""
@@ -100,7 +103,18 @@ def kpi_rows(
     tenant: a constant label, or None when ``tenant`` is one of the group keys.
     """
     joined = listed.join(profiles.select(*join_keys, "dwell", "avg_power", "max_gap"), list(join_keys), "left")
-    agg = joined.groupBy(*group_keys).agg(*kpi_aggregates(th))
+    return kpi_report(joined, group_keys, th, tenant, report_time)
+
+
+def kpi_report(
+    profiled: DataFrame,
+    group_keys: Sequence[str],
+    th: Thresholds = DEFAULT_THRESHOLDS,
+    tenant: Column | str | None = "test",
+    report_time: Column | int | None = None,
+) -> DataFrame:
+    """One KPI row per group of roster devices (``_rows``) that carry their profile, NULL without history."""
+    agg = profiled.groupBy(*group_keys).agg(*kpi_aggregates(th))
     tenant_col = F.col("tenant") if tenant is None else F.lit(tenant) if isinstance(tenant, str) else tenant
     return agg.select(
         *[k for k in group_keys if k != "tenant"],
@@ -127,21 +141,15 @@ def batch_profiles(
     slice_seconds: int = DEFAULT_SLICE_SECONDS,
     only_requested: bool = False,
 ) -> DataFrame:
-    """Profile of each requested (client, batch_id) over the samples stored in batches up to it.
-
-    Returns client, batch_id, samples, first_time, last_time, dwell,
-    avg_power, max_gap and last_visit_dwell for requests whose device has such
-    samples.
-
-    Counts, sums and extremes are running totals over one row per
-    (device, storage batch). The longest gap cannot be carried forward that
-    way, since a late sample stored in a later batch can split an old gap. So
-    each device's distinct seconds are cut into time slices, and each slice is
-    summarised once per storage batch that added seconds to it ("versions");
-    the slices of a day are merged into versions of the day in the same way.
-    A request merges the one version per day that was valid at its batch. Work
-    per request therefore grows with the days on which its device was heard,
-    not with its samples, and the samples of a busy device spread over tasks.
+    """Each request with its device's profile over the samples stored in batches up to its own.
+
+    ``requests`` has one row per (client, batch_id), other columns are kept. Adds
+    samples, first_time, last_time, dwell, avg_power, max_gap and
+    last_visit_dwell, all NULL where the device has no such samples.
+
+    A request takes the version of its device (``device_versions``) that stands
+    before it in batch order, so nothing is joined and a device is left with one
+    row per batch that stored samples of it and one per request.
 
     ``only_requested`` first keeps the history of requested devices only,
     which pays off when few devices are asked for (one streaming micro-batch).
@@ -149,90 +157,76 @@ def batch_profiles(
     h = usable(history).select("client", "time", "power", "batch_id")
     if only_requested:
         h = h.join(requests.select("client").distinct(), "client", "left_semi")
-    per_batch = h.groupBy("client", "batch_id").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.sum("power").alias("_sp"),
-        F.count("power").alias("_cp"),
-        F.min("time").alias("_lo"),
-        F.max("time").alias("_hi"),
-        F.lit(0).alias("_req"),
-    )
-    asked = requests.select("client", "batch_id").withColumn("_req", F.lit(1))
+    return profiles_at(device_versions(h, slice_seconds), requests)
+
+
+def profiles_at(versions: DataFrame, requests: DataFrame) -> DataFrame:
+    """Requests answered from the versions of each device (see ``batch_profiles``)."""
+    state = F.struct(*STRETCH_COLUMNS).alias("_state")
+    stages = versions.select("client", F.col("_from").alias("batch_id"), state, F.lit(0).alias("_req"))
     upto = Window.partitionBy("client").orderBy("batch_id", "_req").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = (
-        per_batch.unionByName(asked, allowMissingColumns=True)
-        .select(
-            "client",
-            "batch_id",
-            "_req",
-            F.sum("_n").over(upto).alias("samples"),
-            F.min("_lo").over(upto).alias("first_time"),
-            F.max("_hi").over(upto).alias("last_time"),
-            F.try_divide(F.sum("_sp").over(upto).cast("double"), F.sum("_cp").over(upto)).alias("avg_power"),
-        )
-        .where((F.col("_req") == 1) & F.col("samples").isNotNull())
-        .drop("_req")
+    answered = (
+        stages.unionByName(requests.withColumn("_req", F.lit(1)), allowMissingColumns=True)
+        .withColumn("_state", F.last("_state", ignorenulls=True).over(upto))
+        .where(F.col("_req") == 1)
     )
-
-    gaps = _gaps_at(h, asked.drop("_req"), slice_seconds)
-    return totals.join(gaps, ["client", "batch_id"], "left").select(
-        "client",
-        "batch_id",
-        "samples",
-        "first_time",
-        "last_time",
-        (F.col("last_time") - F.col("first_time")).alias("dwell"),
-        "avg_power",
-        "max_gap",
-        "last_visit_dwell",
+    return answered.select(
+        *requests.columns,
+        F.col("_state._n").alias("samples"),
+        F.col("_state._lo").alias("first_time"),
+        F.col("_state._hi").alias("last_time"),
+        (F.col("_state._hi") - F.col("_state._lo")).alias("dwell"),
+        F.try_divide(F.col("_state._sp").cast("double"), F.col("_state._cp")).alias("avg_power"),
+        F.col("_state._inner").alias("max_gap"),
+        (F.col("_state._hi") - F.col("_state._tail")).alias("last_visit_dwell"),
     )
 
 
-def _versions(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Repeat each row for every version ``_v`` of its key group in which it is valid.
+def _merged(parts: DataFrame, keys: Sequence[str], *further: Column) -> DataFrame:
+    """The versions of each key group, merged from those of its parts, with ``further`` columns.
 
-    Rows carry the version that brought them (_from) and, if a later row
-    replaces them, the version that did (_until).
+    Rows carry the batch that brought them (_from) and, if a later version
+    replaces them, the batch that did (_until). Each row of ``parts`` counts in
+    every version of its group in which it is valid.
     """
-    at = Window.partitionBy(*keys)
-    valid = F.filter("_all", lambda v: (v >= F.col("_from")) & (F.col("_until").isNull() | (v < F.col("_until"))))
-    return parts.withColumn("_all", F.collect_set("_from").over(at)).withColumn("_v", F.explode(valid)).drop("_all", "_from", "_until")
-
-
-def _dated(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Name the versions of each key group by the span of batches in which they are valid."""
-    following = Window.partitionBy(*keys).orderBy("_v")
-    return versions.withColumn("_until", F.lead("_v").over(following)).withColumnRenamed("_v", "_from")
-
-
-def _gaps_at(history: DataFrame, asked: DataFrame, slice_seconds: int) -> DataFrame:
-    """Longest gap and dwell of the latest visit per requested (client, batch_id)."""
-    visit_gap = DEFAULT_THRESHOLDS.returning_gap
-    seconds = (
-        history.withColumn("_slice", time_slice("time", slice_seconds))
-        .repartition("client", "_slice")
-        .groupBy("client", "_slice", "time")
-        .agg(F.min("batch_id").alias("_from"))
-        .select(
-            "client",
-            "_slice",
-            "_from",
-            F.lit(None).cast("long").alias("_until"),
-            F.col("time").alias("_lo"),
-            F.col("time").alias("_hi"),
-            F.lit(None).cast("long").alias("_inner"),
-            F.col("time").alias("_tail"),
+    all_ = F.array_sort(F.collect_set("_from").over(Window.partitionBy(*keys)))
+    spans = F.transform("_all", lambda v, i: F.struct(v.alias("v"), F.get("_all", i + 1).alias("next")))
+    valid = F.filter(spans, lambda s: (s["v"] >= F.col("_from")) & (F.col("_until").isNull() | (s["v"] < F.col("_until"))))
+    rows = parts.withColumn("_all", all_).select(*keys, *STRETCH_COLUMNS, F.explode(valid).alias("_v"))
+    merged = merge_stretches(rows, [*keys, "_v"], "_lo", DEFAULT_THRESHOLDS.returning_gap)
+    return merged.select("client", F.col("_v.v").alias("_from"), F.col("_v.next").alias("_until"), *STRETCH_COLUMNS, *further)
+
+
+def device_versions(history: DataFrame, slice_seconds: int = DEFAULT_SLICE_SECONDS) -> DataFrame:
+    """What is known of each device after every storage batch that added samples of it.
+
+    Returns client, _from (the batch), _until (the next such batch) and the
+    summary that ``merge_stretches`` describes.
+
+    A late sample can split an old gap, so the longest gap can't be carried from
+    batch to batch. Instead, the time axis is a tree: slices, days, spans of days,
+    everything. Each node is summarised once per batch that changed it, from the
+    versions of its parts. So the samples of a busy device spread over many tasks,
+    and what is left to merge for a whole device is a few spans per batch.
+    """
+    none = F.lit(None).cast("long")
+    parts = (
+        history.withColumn("_unit", time_slice("time", slice_seconds))
+        .repartition("client", "_unit")
+        .groupBy("client", "_unit", F.col("batch_id").alias("_from"), none.alias("_until"), F.col("time").alias("_lo"))
+        .agg(
+            F.max("time").alias("_hi"),
+            F.max(none).alias("_inner"),
+            F.max("time").alias("_tail"),
+            F.count(F.lit(1)).alias("_n"),
+            F.sum("power").alias("_sp"),
+            F.count("power").alias("_cp"),
         )
     )
-    slices = merge_stretches(_versions(seconds, ["client", "_slice"]), ["client", "_slice", "_v"], "_lo", visit_gap)
-    day = F.floor(F.col("_slice") * slice_seconds / SECONDS_PER_DAY)
-    dated = _dated(slices, ["client", "_slice"]).withColumn("_day", day)
-    days = merge_stretches(_versions(dated, ["client", "_day"]), ["client", "_day", "_v"], "_lo", visit_gap)
-    valid = (F.col("_from") <= F.col("batch_id")) & (F.col("_until").isNull() | (F.col("batch_id") < F.col("_until")))
-    at_request = _dated(days, ["client", "_day"]).join(asked, "client").where(valid)
-    return merge_stretches(at_request, ["client", "batch_id"], "_lo", visit_gap).select(
-        "client", "batch_id", F.col("_inner").alias("max_gap"), (F.col("_hi") - F.col("_tail")).alias("last_visit_dwell")
-    )
+    widths = [slice_seconds, SECONDS_PER_DAY, SPAN_DAYS * SECONDS_PER_DAY]
+    for width, wider in zip(widths, widths[1:]):
+        parts = _merged(parts, ["client", "_unit"], F.floor(F.col("_unit") * width / wider).alias("_unit"))
+    return _merged(_merged(parts, ["client", "_unit"]), ["client"])
 
 
 def legacy_batch_gaps(history: DataFrame, listed: DataFrame, slice_seconds: int = DEFAULT_SLICE_SECONDS) -> DataFrame:
@@ -271,9 +265,8 @@ def kpi_series(
     only_requested: bool = False,
 ) -> DataFrame:
     """One KPI row per roster batch_id, each judged against history stored up to that batch."""
-    listed = roster_counts(roster, ["batch_id"])
-    profiles = series_profiles(listed, history, gap_mode, slice_seconds, only_requested)
-    return kpi_rows(listed, profiles, ["batch_id"], ["client", "batch_id"], th, tenant, report_time)
+    profiled = series_profiles(roster_counts(roster, ["batch_id"]), history, gap_mode, slice_seconds, only_requested)
+    return kpi_report(profiled, ["batch_id"], th, tenant, report_time)
 
 
 def visit_kpi_series(
@@ -284,10 +277,8 @@ def visit_kpi_series(
     report_time: Column | int | None = None,
 ) -> DataFrame:
     """The KPI series with the dwell of each device's latest visit instead of its whole history."""
-    listed = roster_counts(roster, ["batch_id"])
-    profiles = series_profiles(listed, history, "consecutive", DEFAULT_SLICE_SECONDS)
-    profiles = profiles.withColumn("dwell", F.col("last_visit_dwell"))
-    return kpi_rows(listed, profiles, ["batch_id"], ["client", "batch_id"], th, tenant, report_time)
+    profiled = batch_profiles(history, roster_counts(roster, ["batch_id"]))
+    return kpi_report(profiled.withColumn("dwell", F.col("last_visit_dwell")), ["batch_id"], th, tenant, report_time)
 
 
 def per_sniffer_kpi_series(
@@ -303,8 +294,7 @@ def per_sniffer_kpi_series(
     """
     own = F.when(F.col("client").isNotNull(), F.struct("sniffer", "client"))
     listed = roster_counts(roster.withColumn("client", own), ["sniffer", "batch_id"])
-    profiles = series_profiles(listed, history.withColumn("client", own), "consecutive", DEFAULT_SLICE_SECONDS)
-    return kpi_rows(listed, profiles, ["sniffer", "batch_id"], ["client", "batch_id"], th, tenant, report_time)
+    return kpi_report(batch_profiles(history.withColumn("client", own), listed), ["sniffer", "batch_id"], th, tenant, report_time)
 
 
 def series_profiles(
@@ -314,15 +304,14 @@ def series_profiles(
     slice_seconds: int,
     only_requested: bool = False,
 ) -> DataFrame:
-    """Profiles of every listed (client, batch_id) under the chosen gap mode."""
+    """Every listed (client, batch_id) with its profile under the chosen gap mode."""
     if gap_mode not in GAP_MODES:
         raise ValueError(f"gap_mode must be one of {GAP_MODES}")
-    requests = listed.where(F.col("client").isNotNull()).select("client", "batch_id").distinct()
-    profiles = batch_profiles(history, requests, slice_seconds, only_requested)
+    profiled = batch_profiles(history, listed, slice_seconds, only_requested)
     if gap_mode == "pair_count":
         legacy = legacy_batch_gaps(history, listed, slice_seconds)
-        profiles = profiles.drop("max_gap").join(legacy, ["client", "batch_id"], "left")
-    return profiles
+        profiled = profiled.drop("max_gap").join(legacy, ["client", "batch_id"], "left")
+    return profiled
 
 
 def snapshot_profiles(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.config import DEFAULT_SLICE_SECONDS, DEFAULT_THRESHOLDS, Thresholds
 from footfall.functions.columns import utc_hour
-from footfall.operators.kpis import kpi_rows, roster_counts, series_profiles, snapshot_profiles
+from footfall.operators.kpis import batch_profiles, kpi_rows, roster_counts, snapshot_profiles
 from footfall.operators.profiles import usable
 
 
@@ -58,7 +58,9 @@ def site_kpi_series(
 ) -> DataFrame:
     """One KPI row per gateway and roster batch; profiles are shared by all gateways."""
     listed = roster_counts(on_gateways(roster, sniffer_map(gateways)), ["gateway_id", "tenant", "batch_id"])
-    profiles = series_profiles(listed, history, "consecutive", slice_seconds)
+    # A device listed at many sites is asked for once per batch.
+    asked = listed.where(F.col("client").isNotNull()).select("client", "batch_id").distinct()
+    profiles = batch_profiles(history, asked, slice_seconds)
     return kpi_rows(listed, profiles, ["gateway_id", "batch_id", "tenant"], ["client", "batch_id"], th, None, report_time)
 
 
@@ -72,7 +74,9 @@ def tenant_kpi_series(
 ) -> DataFrame:
     """One KPI row per customer and roster batch; a roster row counts once per tenant."""
     listed = roster_counts(on_gateways(roster, tenant_sniffer_map(gateways)), ["tenant", "batch_id"])
-    profiles = series_profiles(listed, history, "consecutive", slice_seconds)
+    # A device listed at many sites is asked for once per batch.
+    asked = listed.where(F.col("client").isNotNull()).select("client", "batch_id").distinct()
+    profiles = batch_profiles(history, asked, slice_seconds)
     return kpi_rows(listed, profiles, ["batch_id", "tenant"], ["client", "batch_id"], th, None, report_time)
 
 

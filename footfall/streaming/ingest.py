@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from footfall.config import DEFAULT_SLICE_SECONDS, DEFAULT_THRESHOLDS, Thresholds
 from footfall.functions.columns import utc_day
-from footfall.operators.kpis import KPI_METRICS, kpi_rows, roster_counts, series_profiles
+from footfall.operators.kpis import KPI_METRICS, batch_profiles, kpi_report, roster_counts
 from footfall.plans.tables import empty_table, overwrite_partitions, read_or_empty, streamed_table
 from footfall.sources.envelopes import PAYLOAD_SCHEMA, flatten_feed, parse_envelopes
 from footfall.streaming.landing import refuse_foreign_table
@@ -78,9 +78,8 @@ def report_days(
     """KPI rows per batch day of ``roster`` against ``history`` rows of days up to it."""
     r = roster.withColumn("batch_id", _day_number())
     h = history.withColumn("batch_id", _day_number())
-    listed = roster_counts(r, ["batch_id"])
-    profiles = series_profiles(listed, h, "consecutive", slice_seconds, only_requested=True)
-    rows = kpi_rows(listed, profiles, ["batch_id"], ["client", "batch_id"], th, tenant)
+    profiled = batch_profiles(h, roster_counts(r, ["batch_id"]), slice_seconds, only_requested=True)
+    rows = kpi_report(profiled, ["batch_id"], th, tenant)
     return rows.select(
         F.date_add(F.lit("1970-01-01").cast("date"), F.col("batch_id").cast("int")).alias("batch_day"),
         "report_time",
