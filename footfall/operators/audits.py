@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,7 +47,7 @@ def mac_case_variants(history: DataFrame, roster: DataFrame) -> DataFrame:
         )
     )
     return (
-        spellings.groupBy(F.upper("client").alias("mac"))
+        spellings.groupBy(F.translate("client", ascii_lowercase, ascii_uppercase).alias("mac"))
         .agg(
             F.count(F.lit(1)).alias("spellings"),
             F.coalesce(F.sum("_h"), F.lit(0)).cast("long").alias("history_rows"),

@@ -16,7 +16,7 @@ ID_RANGE = 1 << 20
 def sighting_project(spark: SparkSession, payloads: DataFrame) -> DataFrame:
     """Per feed: object elements read and how many fields came out NULL after conversion."""
     counted = (
-        all_elements(payloads, keep=[])
+        all_elements(parse_envelopes(payloads), keep=[])
         .groupBy("feed")
         .agg(
             F.count(F.lit(1)).alias("elements"),

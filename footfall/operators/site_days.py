@@ -14,8 +14,8 @@ from footfall.operators.visits import device_visits
 
 def local_day(seconds: str, zone: str) -> Column:
     """Calendar date of a Unix-seconds column in a time zone; UTC where the zone is NULL."""
-    utc = F.expr(f"TIMESTAMP_NTZ'1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, {seconds})")
-    return F.convert_timezone(F.lit("UTC"), F.coalesce(F.col(zone), F.lit("UTC")), utc).cast("date")
+    local = F.from_utc_timestamp(F.timestamp_seconds(seconds), F.coalesce(F.col(zone), F.lit("UTC")))
+    return utc_day(F.unix_seconds(local))
 
 
 def _heard_at(history: DataFrame, gateways: DataFrame) -> DataFrame:

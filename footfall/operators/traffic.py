@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,38 +50,14 @@ def approx_power_quantiles(history: DataFrame, accuracy: int = 10000) -> DataFra
     )
 
 
-def _frequent_items(counters: int):
-    """Misra-Gries summary of one partition, fed batch by batch.
-
-    Each batch is counted exactly, merged into the running summary, and the
-    summary is cut back to ``counters`` entries by subtracting the next
-    largest count. Every estimate is at most the true count and at most
-    rows / (counters + 1) below it; summing partition summaries keeps both
-    bounds over the whole table.
-    """
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for pdf in batches:
-            counts = pdf["client"].dropna().value_counts()
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            if len(summary) > counters:
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        yield pd.DataFrame({"client": summary.index.astype(str), "samples": summary.values.astype("int64")})
-
-    return summarise
-
-
-def approx_heavy_devices(history: DataFrame, share: float = 0.01, counters: int = 2000) -> DataFrame:
-    """Every device holding at least ``share`` of all rows, with counts off by at most rows / (counters + 1).
+def approx_heavy_devices(history: DataFrame, share: float = 0.01, counters: int = 10000) -> DataFrame:
+    """Every device holding at least ``share`` of all rows, with counts too high by at most 5 rows in ``counters``.
 
-    One scan builds a bounded summary per partition; only those summaries
-    are shuffled. A device is kept when its estimate could still reach the
-    share once the largest possible undercount is added back.
+    One scan builds a frequency sketch of bounded size per partition; only those
+    are shuffled. Estimates are never below the true count, so no device is missed.
     """
     total = history.count()
-    summaries = history.select("client").mapInPandas(_frequent_items(counters), "client string, samples long")
-    merged = summaries.groupBy("client").agg(F.sum("samples").alias("samples"))
-    floor = share * total - total / (counters + 1)
-    return merged.where(F.col("samples") >= F.lit(floor)).select("client", "samples")
+    known = history.where(F.col("client").isNotNull())
+    top = known.agg(F.expr(f"approx_top_k(client, {int(2 / share)}, {counters})").alias("top"))
+    rows = top.select(F.inline("top")).toDF("client", "samples")
+    return rows.where(F.col("samples") >= share * total)

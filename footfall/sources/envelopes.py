@@ -142,10 +142,10 @@ def extract_feed(payloads: DataFrame, feed: str) -> DataFrame:
     return flatten_feed(parse_envelopes(payloads), feed, ["payload_id"])
 
 
-def all_elements(payloads: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Both feeds of every usable body as one frame with a ``feed`` column; each body is parsed once."""
+def all_elements(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Both feeds of every usable body that ``parse_envelopes`` has read, as one frame with a ``feed`` column."""
     keep = list(keep or ["payload_id", "fetched_at"])
-    parsed = parse_envelopes(payloads).where(F.col("reason").isNull())
+    parsed = parsed.where(F.col("reason").isNull())
     feeds = F.array(
         F.struct(F.lit("client").alias("feed"), F.col("_client").alias("arr")),
         F.struct(F.lit("power").alias("feed"), F.col("_power").alias("arr")),

@@ -49,11 +49,11 @@ def _summed(rows: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def device_pieces(payloads: DataFrame) -> DataFrame:
-    """What bodies say per gateway, day and device; rows without a device carry the bodies themselves."""
+def device_pieces(parsed: DataFrame) -> DataFrame:
+    """What parsed bodies say per gateway, day and device; rows without a device carry the bodies themselves."""
     keys = ["gateway_id", "day"]
     power, none = F.col("feed") == "power", F.lit(0).cast("long")
-    elements = all_elements(payloads, keys).select(
+    elements = all_elements(parsed, keys).select(
         *keys,
         "client",
         none.alias("bodies"),
@@ -63,7 +63,7 @@ def device_pieces(payloads: DataFrame) -> DataFrame:
         F.when(power, F.col("power").cast("long")).alias("power_sum"),
         (power & F.col("power").isNotNull()).cast("long").alias("power_count"),
     )
-    bodies = parse_envelopes(payloads).where("reason IS NULL").select(
+    bodies = parsed.where("reason IS NULL").select(
         *keys,
         F.lit(None).cast("string").alias("client"),
         F.lit(1).cast("long").alias("bodies"),
@@ -92,13 +92,14 @@ def site_rows(pieces: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS) -> DataFra
 def update_sites(batch: DataFrame, epoch_id: int, tables: SiteTables, th: Thresholds = DEFAULT_THRESHOLDS) -> None:
     """Take in one micro-batch of payload rows; a retried one replaces what it wrote before."""
     spark, epoch = batch.sparkSession, F.lit(epoch_id).cast("long").alias("epoch")
-    dated = batch.withColumn("day", batch_day())
-    bad = parse_envelopes(dated).where("reason IS NOT NULL")
-    overwrite_partitions(
-        bad.select("payload_id", "gateway_id", "fetched_at", "reason", "body", "day", epoch), tables.quarantine, ["day", "epoch"]
-    )
-    overwrite_partitions(device_pieces(dated).select("*", epoch), tables.pieces, ["day", "epoch"])
-    days = [r[0] for r in dated.where("day IS NOT NULL").select("day").distinct().collect()]
+    parsed = parse_envelopes(batch.withColumn("day", batch_day())).persist()
+    try:
+        bad = parsed.where("reason IS NOT NULL").select("payload_id", "gateway_id", "fetched_at", "reason", "body", "day", epoch)
+        overwrite_partitions(bad, tables.quarantine, ["day", "epoch"])
+        overwrite_partitions(device_pieces(parsed).select("*", epoch), tables.pieces, ["day", "epoch"])
+        days = [r[0] for r in parsed.where("day IS NOT NULL").select("day").distinct().collect()]
+    finally:
+        parsed.unpersist()
     pieces = spark.read.schema(PIECES_SCHEMA).parquet(tables.pieces).where(F.col("day").isin(days))
     overwrite_partitions(site_rows(pieces, th), tables.report, ["day"])
 
