@@ -116,7 +116,7 @@ def _buckets(classes: DataFrame) -> DataFrame:
     left = F.filter("halves", lambda h: h["i"] < WIDTH)
     right = F.filter("halves", lambda h: h["i"] >= WIDTH)
     keys = own.select("class", "n", F.explode(left).alias("l"), right.alias("right")).select("class", "n", "l", F.explode("right").alias("r"))
-    keys = stored(keys.select(F.xxhash64("l.i", "l.half", "r.i", "r.half").alias("key"), "class", "n"), "band-keys")
+    keys = keys.select(F.xxhash64("l.i", "l.half", "r.i", "r.half").alias("key"), "class", "n")
     counts = keys.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     return stored(keys.join(counts, "key"), "buckets")
 
