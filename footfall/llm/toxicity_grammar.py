@@ -9,7 +9,7 @@ a long text is not rejected for many of them.
 
 Besides the stated words, insults are learned as word beginnings that labelled toxic
 documents hold far more often than others, beyond chance. All labels count, so more
-of them find rarer words, in any language.
+of them find rarer words, in any language that writes words of four letters or more.
 """
 
 from __future__ import annotations
@@ -61,6 +61,7 @@ LEAST_TEXTS = 5
 BY_CHANCE = 0.05
 _FLUSH = 1 << 18
 _STEM_LENGTHS = range(4, 11)
+_LONGEST = _STEM_LENGTHS[-1]
 
 #: (state, symbol) -> (next state, new symbol); symbols without an entry pass and leave the state as it is.
 Transducer = dict[tuple, tuple]
@@ -202,21 +203,28 @@ def _stem_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays([pa.array(stems, pa.string()), *columns], ["stem", "toxic", "clean"])
 
     for batch in batches:
-        for toxic, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            words = set(_LETTERS.findall(text.as_py().lower()))
+        for toxic, words in zip(batch.column(0).to_pylist(), batch.column(1)):
+            words = words.as_py()
             counts[toxic].update({"", *(w[:n] for w in words for n in _STEM_LENGTHS if len(w) >= n)})
             if len(counts[0]) + len(counts[1]) > _FLUSH:
                 yield flushed()
     yield flushed()
 
 
+def _beginnings(texts: pa.Array) -> pa.Array:
+    """The distinct words of each text, cut to the length of the longest stem."""
+    found = [sorted({w[:_LONGEST] for w in _LETTERS.findall((t.as_py() or "").lower())}) for t in texts]
+    return pa.array(found, pa.list_(pa.string()))
+
+
 def _labelled_texts(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(toxic, text) of all labelled documents; equal texts count once, as toxic if one of them is."""
+    """(toxic, beginnings of words) of all labelled documents; equal texts count once, as toxic if one of them is."""
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash"), F.col(text_col).alias("text")).where("text IS NOT NULL")
     known = labels.where("toxic IN (0, 1)").select(F.col(id_col).alias("id"), F.col("toxic").cast("int").alias("toxic"))
-    # Ids and hashes find the texts to read, so that each text is shuffled once at most.
+    # Ids and hashes find the texts to read; of each, only the beginnings of its words are shuffled.
     chosen = texts.select("id", "hash").join(known, "id").groupBy("hash").agg(F.max("toxic").alias("toxic"), F.min("id").alias("id"))
-    return texts.join(chosen, ["id", "hash"]).dropDuplicates(["id", "hash"]).select("toxic", "text")
+    words = texts.select("id", "hash", F.arrow_udf(_beginnings, "array<string>")("text").alias("words"))
+    return words.join(chosen, ["id", "hash"]).dropDuplicates(["id", "hash"]).select("toxic", "words")
 
 
 def learn_stems(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> list[str]:
