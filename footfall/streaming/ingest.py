@@ -8,11 +8,16 @@ Each micro-batch is handled in one ``foreachBatch`` call, in this order:
 3. store the power elements in the history table, partitioned by batch day and
    micro-batch, replacing only those partitions (a retried micro-batch
    replaces its own rows);
-4. stage the client elements (the roster) and report every batch day of the
-   roster against all history stored for days up to it;
-5. replace the report rows of those days (a retry writes nothing twice; a
-   failed write fails the micro-batch);
-6. empty the staging table.
+4. merge them into the device state, which holds what is known of each device
+   per slice of time;
+5. stage the client elements (the roster) and report their batch day from the
+   device state, without reading the history. Only where bodies are late, or
+   several days arrive at once, are their days and all later ones reported from
+   the history of days up to each;
+6. replace the report rows of those days (a retry writes nothing twice; a
+   failed write fails the micro-batch), and add the days that a relational
+   report table doesn't hold yet;
+7. empty the staging table.
 
 A day without roster elements stores its samples but writes no KPI row.
 """
@@ -27,10 +32,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from footfall.config import DEFAULT_SLICE_SECONDS, DEFAULT_THRESHOLDS, Thresholds
 from footfall.functions.columns import utc_day
-from footfall.operators.kpis import KPI_METRICS, batch_profiles, kpi_report, roster_counts
+from footfall.operators.kpis import KPI_METRICS, batch_profiles, kpi_report, kpi_rows, roster_counts
 from footfall.plans.tables import empty_table, overwrite_partitions, read_or_empty, streamed_table
+from footfall.sources.relational import RelationalStore, append_by_position
 from footfall.sources.envelopes import PAYLOAD_SCHEMA, flatten_feed, parse_envelopes
 from footfall.streaming.landing import refuse_foreign_table
+from footfall.streaming.reports import SLICES_SCHEMA, profiles_from_slices, update_device_state
 
 HISTORY_SCHEMA = (
     "payload_id BIGINT, element_no INT, sniffer INT, client STRING, power INT, time BIGINT, "
@@ -57,6 +64,17 @@ class IngestTables:
     roster_stage: str
     quarantine: str
     kpi_sink: str | None = None
+    # A relational table with the columns of KPI_SINK_SCHEMA that gets one row per reported day, and its store.
+    published: str | None = None
+    store: RelationalStore = RelationalStore.catalog()
+
+    @property
+    def device_seconds(self) -> str:
+        return f"{self.history}-device-seconds"
+
+    @property
+    def device_slices(self) -> str:
+        return f"{self.history}-device-slices"
 
 
 def batch_day(fetched_at: str = "fetched_at"):
@@ -88,6 +106,19 @@ def report_days(
     )
 
 
+def report_newest_day(
+    roster: DataFrame, profiles: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS, tenant: str = "test"
+) -> DataFrame:
+    """The KPI row of the one batch day of ``roster``, from device profiles over all history up to it."""
+    rows = kpi_rows(roster_counts(roster, ["batch_day"]), profiles, ["batch_day"], ["client"], th, tenant)
+    return rows.select("batch_day", "report_time", "tenant", *KPI_METRICS)
+
+
+def _update_devices(power: DataFrame, epoch_id: int, tables: IngestTables) -> None:
+    samples = power.select("client", "time", "power", _day_number().alias("batch_id"))
+    update_device_state(samples, tables.device_seconds, tables.device_slices, epoch_id=epoch_id)
+
+
 def ingest_batch(
     batch: DataFrame,
     epoch_id: int,
@@ -121,12 +152,24 @@ def ingest_batch(
         staged = spark.read.schema(ROSTER_SCHEMA).parquet(tables.roster_stage)
         rosters = f"{tables.roster_stage}-days"
         overwrite_partitions(staged.withColumn("epoch", F.lit(epoch_id).cast("long")), rosters, ["batch_day", "epoch"])
-        # What arrives late changes the rows of its day and of all later ones.
-        first_day = parsed.agg(F.min("batch_day")).first()[0]
+        _update_devices(power, epoch_id, tables)
+        first_day, last_day = parsed.agg(F.min("batch_day"), F.max("batch_day")).first()
         if first_day is not None:
             whole = read_or_empty(spark, rosters, ROSTER_SCHEMA).where(F.col("batch_day") >= F.lit(first_day))
             history = streamed_table(spark, tables.history, HISTORY_SCHEMA)
-            overwrite_partitions(report_days(whole, history, th, tenant), tables.kpi_sink, ["batch_day"])
+            # Days are folder names, so this opens no column of the history.
+            later = history.where((F.col("batch_day") > F.lit(first_day)) & (F.col("epoch") < epoch_id))
+            if first_day == last_day and later.isEmpty():
+                listed = whole.select("client").distinct()
+                slices = read_or_empty(spark, tables.device_slices, SLICES_SCHEMA).join(listed, "client", "left_semi")
+                rows = report_newest_day(whole, profiles_from_slices(slices), th, tenant)
+            else:
+                # What arrives late changes the rows of its day and of all later ones.
+                rows = report_days(whole, history, th, tenant)
+            overwrite_partitions(rows, tables.kpi_sink, ["batch_day"])
+            if tables.published:
+                reported = spark.read.schema(KPI_SINK_SCHEMA).parquet(tables.kpi_sink)
+                append_by_position(tables.store, reported.where(F.col("batch_day") >= F.lit(first_day)), tables.published, ["batch_day"])
         empty_table(spark, tables.roster_stage, ROSTER_SCHEMA)
     finally:
         parsed.unpersist()

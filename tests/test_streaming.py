@@ -54,6 +54,32 @@ def test_four_day_stream(spark, tmp_path):
     assert spark.read.parquet(f"{root}/roster_stage").count() == 0
 
 
+def test_days_in_order_are_reported_from_device_state_and_published_once(spark, tmp_path, monkeypatch):
+    root, table = str(tmp_path), "live_kpi_report"
+    spark.sql(f"CREATE TABLE {table} ({ingest.KPI_SINK_SCHEMA}) USING parquet LOCATION '{root}/published'")
+    tables = ingest.IngestTables(f"{root}/history", f"{root}/roster", f"{root}/quarantine", f"{root}/kpi", published=table)
+    payloads = _payloads(spark).drop("day")
+
+    def refused(*_):
+        raise AssertionError("read the history")
+
+    try:
+        with monkeypatch.context() as patch:
+            patch.setattr(ingest, "report_days", refused)
+            for epoch in (0, 1, 2, 3, 3):  # The last micro-batch is retried.
+                ingest.ingest_batch(payloads.where(F.col("payload_id") == epoch + 1), epoch, tables)
+        assert _tuples(spark, root) == EXPECTED
+        assert sorted(r["batch_day"].day for r in spark.table(table).collect()) == [1, 3, 4]
+        # A body that is late for the second day changes the third and fourth: the gap of 5,000 s is split.
+        late = payloads.where("payload_id = 2").withColumn("payload_id", F.lit(5).cast("long"))
+        late = late.withColumn("body", F.lit(_body(False, (2600, -60))))
+        ingest.ingest_batch(late, 4, tables)
+        assert [_tuples(spark, root)[day][3] for day in (0, 2, 3)] == [0, 0, 0]
+        assert spark.table(table).count() == 3
+    finally:
+        spark.sql(f"DROP TABLE {table}")
+
+
 def test_restart_and_replay(spark, tmp_path):
     root = str(tmp_path)
     payloads = _payloads(spark)
