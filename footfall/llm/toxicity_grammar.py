@@ -204,7 +204,7 @@ def _stem_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         for toxic, words in zip(batch.column(0).to_pylist(), batch.column(1)):
-            words = words.as_py()
+            words = words.as_py().split()
             counts[toxic].update({"", *(w[:n] for w in words for n in _STEM_LENGTHS if len(w) >= n)})
             if len(counts[0]) + len(counts[1]) > _FLUSH:
                 yield flushed()
@@ -212,9 +212,8 @@ def _stem_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _beginnings(texts: pa.Array) -> pa.Array:
-    """The distinct words of each text, cut to the length of the longest stem."""
-    found = [sorted({w[:_LONGEST] for w in _LETTERS.findall((t.as_py() or "").lower())}) for t in texts]
-    return pa.array(found, pa.list_(pa.string()))
+    """The distinct words of each text, cut to the length of the longest stem, in one string: an array takes several times the room."""
+    return pa.array([" ".join(sorted({w[:_LONGEST] for w in _LETTERS.findall((t.as_py() or "").lower())})) for t in texts], pa.string())
 
 
 def _labelled_texts(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -223,7 +222,7 @@ def _labelled_texts(docs: DataFrame, labels: DataFrame, id_col: str, text_col: s
     known = labels.where("toxic IN (0, 1)").select(F.col(id_col).alias("id"), F.col("toxic").cast("int").alias("toxic"))
     # Ids and hashes find the texts to read; of each, only the beginnings of its words are shuffled.
     chosen = texts.select("id", "hash").join(known, "id").groupBy("hash").agg(F.max("toxic").alias("toxic"), F.min("id").alias("id"))
-    words = texts.select("id", "hash", F.arrow_udf(_beginnings, "array<string>")("text").alias("words"))
+    words = texts.select("id", "hash", F.arrow_udf(_beginnings, "string")("text").alias("words"))
     return words.join(chosen, ["id", "hash"]).dropDuplicates(["id", "hash"]).select("toxic", "words")
 
 
