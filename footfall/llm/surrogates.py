@@ -108,10 +108,12 @@ def _surrogate(key: str) -> Column:
     octets = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: (_number(digest, i * 4) % 254 + 1).cast("string")), ".")
     last_label = F.concat(F.lit("."), F.substring_index(core, ".", -1))
     before_it = F.substring(core, F.lit(1), F.length(core) - F.length(last_label))
+    # Where all addresses of a short format are taken, later draws grow.
+    longer = F.translate(F.substring(digest, F.lit(1), F.greatest(F.col("draw") - 2, F.lit(0))), "0123456789", "ghijklmnop")
     # The first two digits of a card tell its brand.
     card = F.concat(F.substring(core, 1, 2), _same_format(F.substring(core, F.lit(3), F.length(core) - 3), digest))
     return (
-        F.when(F.col("kind") == "email", F.concat(_same_format(before_it, digest), last_label))
+        F.when(F.col("kind") == "email", F.concat(longer, _same_format(before_it, digest), last_label))
         .when(F.col("kind") == "access_key", F.concat(F.lit("AKIA"), _same_format(F.substring(core, F.lit(5), F.lit(16)), digest)))
         .when(F.col("kind") == "hex_secret", F.substring(digest, 1, 40))
         .when(F.col("kind") == "card", _with_check_digit(card))

@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 ROLES = ("system", "user", "assistant")
-#: Speaker names that tell a role; other names count by their order of appearance.
+#: Speaker names that tell a role. Without any of them, other names count by their order of appearance if several
+#: lines begin with one; a single 'Warning:' is part of what is said.
 NAMES = {
     "system": ("system", "instructions", "context"),
     "user": ("user", "human", "q", "me", "customer"),
@@ -44,12 +45,15 @@ def observe(lines: Sequence[str]) -> tuple[np.ndarray, np.ndarray, list[int]]:
     """Per line its kind of marker, its kind of length, and where the text after the marker begins."""
     others: dict[str, int] = {}
     markers, begins = [], []
-    for line in lines:
-        match = _MARKER.match(line)
+    found = [_MARKER.match(line) for line in lines]
+    known = [m is not None and m[1].lower() in _KNOWN for m in found]
+    named = [m is not None and len(m[1].split()) <= 2 and m[1][0].isupper() for m in found]
+    by_name = not any(known) and sum(named) > 1
+    for match, tells, own in zip(found, known, named):
         name = match[1].lower() if match else None
-        if name in _KNOWN:
+        if tells:
             markers.append(_KNOWN[name])
-        elif name and name.istitle() is False and len(name.split()) <= 2 and match[1][0].isupper():
+        elif own and by_name:
             markers.append(len(ROLES) + min(others.setdefault(name, len(others)), 1))
         else:
             markers.append(_MARKERS - 1)

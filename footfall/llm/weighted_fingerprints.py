@@ -74,12 +74,13 @@ def with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", b
     The first follows the last; null ids come last, and equal ids in the order of
     their texts' hashes. Documents are ordered within ranges of ids. The first
     document of each range also closes the range before it, so no task sorts
-    more than one range.
+    more than one range. Ranges are cut by the ids' values as numbers; ids that
+    are no numbers share one range.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    rows = rows.withColumn("order", F.coalesce(F.col("id").cast("double"), F.lit(float("-inf"))))
+    rows = rows.withColumn("order", F.coalesce(F.col("id").try_cast("double"), F.lit(float("-inf"))))
     parts = [i / buckets for i in range(1, buckets)]
-    cuts = docs.agg(F.percentile_approx(F.col(id_col).cast("double"), parts, 4 * buckets)).first()[0] or []
+    cuts = docs.agg(F.percentile_approx(F.col(id_col).try_cast("double"), parts, 4 * buckets)).first()[0] or []
     splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
     if len(splits) > 2:
         split = Bucketizer(splits=splits, inputCol="order", outputCol="range")
@@ -88,18 +89,19 @@ def with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", b
         rows = rows.withColumn("range", F.lit(0.0))
     rows = rows.withColumn("range", F.col("range").cast("long")).withColumn("tie", F.xxhash64("text"))
 
-    heads = rows.groupBy("range").agg(F.max(F.struct("order", F.negate(F.col("tie").cast("decimal(20,0)")).alias("tie"))).alias("head"))
+    heads = rows.groupBy("range").agg(F.max(F.struct("order", "id", F.negate(F.col("tie").cast("decimal(20,0)")).alias("tie"))).alias("head"))
     turn = Window.orderBy(F.desc("range"))
     top = F.min("range").over(turn.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     heads = heads.withColumn("closes", F.coalesce(F.lag("range").over(turn), top))
-    heads = heads.select("range", F.col("head.order").alias("order"), (-F.col("head.tie")).cast("long").alias("tie"), "closes")
+    heads = heads.select(F.col("range").alias("of"), F.col("head.id").alias("first"), (-F.col("head.tie")).cast("long").alias("first_tie"), "closes")
 
     # One row per range: its size is bounded by the fixed number of ranges.
-    marked = rows.join(F.broadcast(heads), ["range", "order", "tie"], "left")
+    is_head = (F.col("range") == F.col("of")) & F.col("id").eqNullSafe(F.col("first")) & (F.col("tie") == F.col("first_tie"))
+    marked = rows.join(F.broadcast(heads), is_head, "left")
     places = F.array(F.struct("range", F.lit(0).alias("guest")), F.struct(F.col("closes").alias("range"), F.lit(1).alias("guest")))
     places = F.filter(places, lambda p: p["range"].isNotNull())
-    spread = marked.select("id", "text", "order", "tie", F.col("range").alias("home"), F.inline(places))
-    inside = Window.partitionBy("range").orderBy("guest", F.desc("order"), "tie")
+    spread = marked.select("id", "text", "tie", F.col("range").alias("home"), F.inline(places))
+    inside = Window.partitionBy("range").orderBy("guest", F.col("id").desc_nulls_last(), "tie")
     row = F.when(F.col("guest") == 0, F.shiftleft("range", 40) + F.row_number().over(inside)).otherwise(F.shiftleft("home", 40) + 1)
     placed = spread.withColumn("row", row)
     placed = placed.withColumn("next_row", F.lead("row").over(inside)).withColumn("next_text", F.lead("text").over(inside))

@@ -220,6 +220,37 @@ def test_slights_count_if_said_of_someone():
     assert max(map(scorer.score, ["Take out your garbage", "The rats ate it", "You are not stupid", "They sold worthless stock"])) < 0.3
 
 
+def test_the_next_document_is_found_by_the_id_itself(spark):
+    big = 1 << 60
+    for ids, kind in (([big + i for i in range(8)], "BIGINT"), ([*"abcdefgh"], "STRING"), ([3, 1, None, 2, 2, 9, 7, 5], "BIGINT")):
+        rows = spark.createDataFrame([(i, f"text {n}") for n, i in enumerate(ids)], f"doc_id {kind}, text STRING")
+        pairs = {r["text"]: r["next_text"] for r in weighted_fingerprints.with_next(rows, buckets=3).collect()}
+        at, seen = "text 0", []
+        for _ in ids:
+            seen.append(ids[int(at[5:])])
+            at = pairs[at]
+        # Following the next documents visits all of them once, by descending id.
+        start = seen.index(max((i for i in ids if i is not None)))
+        assert at == "text 0" and [str(i) for i in seen[start:] + seen[:start]] == [str(i) for i in sorted(ids, key=lambda i: (i is not None, i), reverse=True)]
+
+
+def test_a_word_with_a_colon_stays_in_the_text():
+    # Made-up conversations.
+    model = transcript_roles.fit([("User: hello\nmore\nAssistant: hi there", ["user", "+user", "assistant"])] * 20)
+    assert transcript_roles.parse("Warning: do not mix these", model)[0][1] == "Warning: do not mix these"
+    text = "User: what now?\nAssistant: stop\nWarning: do not mix these"
+    assert "Warning: do not mix these" in transcript_roles.render(transcript_roles.parse(text, model))
+
+
+def test_surrogates_grow_where_their_format_is_exhausted(spark):
+    # All addresses of one format, made up.
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    mails = [f"{a}@{b}.io" for a in letters for b in letters]
+    rows = spark.createDataFrame([(0, " ".join(mails))], "doc_id INT, text STRING")
+    new = surrogates.replace_personal_data(rows, "key").first()["text"].split()
+    assert len(set(new)) == len(mails) and not set(new) & set(mails)
+
+
 def test_transcript_roles():
     # A made-up conversation.
     text = "User: hello\nmore\nAssistant: hi there"
