@@ -7,17 +7,13 @@ and reported with their error instead of stopping the other endpoints.
 * ``poll_endpoints``: one polling round as a batch job. The gateway table is
   split across tasks, so endpoints are fetched in parallel on executors.
 * ``poll_rounds``: several rounds, each over the fleet as it is registered by then.
-* ``GatewayPollSource``: a streaming source (Python data source API). Every
-  micro-batch is one or more polling rounds; each task polls its share of the
-  fleet and emits one row per due endpoint. HTTP cannot be replayed, so the
-  stream should land its rows durably (``start_landing_stream``) and
-  everything else should read the landed files.
+
+``footfall.streaming.polling`` polls round after round as a stream.
 """
 
 from __future__ import annotations
 
 import http.client
-import json
 import time
 import urllib.error
 import urllib.request
@@ -28,10 +24,7 @@ from datetime import datetime, timezone
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
-from pyspark.sql.streaming import StreamingQuery
 
-from footfall.functions.columns import utc_day
 from footfall.plans.tables import overwrite_partitions, read_or_empty
 
 POLL_SCHEMA = (
@@ -121,112 +114,3 @@ def poll_rounds(
     for n in rounds:
         overwrite_partitions(poll_endpoints(fleet(n), **options).withColumn("round", F.lit(n)), landing, ["round"])
     return read_or_empty(spark, landing, f"{POLL_SCHEMA}, round INT").where(F.col("round").isin(list(rounds)))
-
-
-class _Share(InputPartition):
-    def __init__(self, endpoints: list, first_round: int, last_round: int, tick: int):
-        super().__init__(None)
-        self.endpoints = endpoints
-        self.first_round = first_round
-        self.last_round = last_round
-        self.tick = tick
-
-
-class _PollReader(DataSourceStreamReader):
-    def __init__(self, options: dict):
-        self.endpoints = json.loads(options["endpoints"])
-        self.tick = int(options.get("tick_seconds", "60"))
-        self.tasks = max(1, int(options.get("tasks", "8")))
-        self.retries = int(options.get("retries", "2"))
-        self.schemes = json.loads(options.get("schemes", json.dumps(HTTP_SCHEMES)))
-
-    def _round(self) -> int:
-        return int(time.time() // self.tick)
-
-    def initialOffset(self) -> dict:
-        return {"round": self._round() - 1}
-
-    def latestOffset(self) -> dict:
-        return {"round": self._round()}
-
-    def partitions(self, start: dict, end: dict):
-        first, last = start["round"] + 1, end["round"]
-        if last < first:
-            return []
-        shares = [self.endpoints[i :: self.tasks] for i in range(self.tasks)]
-        return [_Share(s, first, last, self.tick) for s in shares if s]
-
-    def read(self, partition: _Share):
-        due = []
-        for gateway_id, url, poll_seconds in partition.endpoints:
-            every = max(1, int(poll_seconds or partition.tick) // partition.tick)
-            if any(r % every == 0 for r in range(partition.first_round, partition.last_round + 1)):
-                due.append((int(gateway_id), url))
-        with ThreadPoolExecutor(THREADS_PER_TASK) as pool:
-            for i in range(0, len(due), _CHUNK):
-                part = due[i : i + _CHUNK]
-                polled = pool.map(lambda g: fetch(g[1], self.retries, schemes=self.schemes), part)
-                for (gateway_id, _), rec in zip(part, polled):
-                    yield (gateway_id, rec["url"], rec["fetched_at"], rec["ok"], rec["status"],
-                           rec["error"], rec["attempts"], rec["body"])
-
-    def commit(self, end: dict) -> None:
-        return None
-
-
-class GatewayPollSource(DataSource):
-    """Streaming source ``gateway_poll``: options ``endpoints`` (JSON list of
-    [gateway_id, url, poll_seconds]), ``tick_seconds``, ``tasks``, ``retries``,
-    ``schemes`` (JSON list of URL beginnings that may be polled)."""
-
-    @classmethod
-    def name(cls) -> str:
-        return "gateway_poll"
-
-    def schema(self) -> str:
-        return POLL_SCHEMA
-
-    def streamReader(self, schema):
-        return _PollReader(self.options)
-
-
-def fleet_options(gateways: DataFrame) -> str:
-    """The endpoint list for ``GatewayPollSource``; one entry per gateway (fleet-sized, not data-sized)."""
-    rows = gateways.select("gateway_id", "url", "poll_seconds").collect()
-    return json.dumps([[int(r[0]), r[1], r[2]] for r in rows])
-
-
-def start_landing_stream(
-    spark: SparkSession,
-    gateways: DataFrame,
-    landing: str,
-    checkpoint: str,
-    tick_seconds: int = 60,
-    tasks: int = 8,
-    processing_time: str | None = None,
-    schemes: Sequence[str] = HTTP_SCHEMES,
-) -> StreamingQuery:
-    """Poll the fleet as a stream and land every poll as Parquet, partitioned by fetch day.
-
-    The file sink commits each micro-batch exactly once. Landed rows carry the
-    raw body before any parsing, plus the outcome (``ok``, status, error), so
-    failed polls stay visible; readers of bodies keep the ``ok`` rows.
-    """
-    spark.dataSource.register(GatewayPollSource)
-    polled = (
-        spark.readStream.format("gateway_poll")
-        .option("endpoints", fleet_options(gateways))
-        .option("tick_seconds", str(tick_seconds))
-        .option("tasks", str(tasks))
-        .option("schemes", json.dumps(list(schemes)))
-        .load()
-    )
-    landed = polled.withColumn("day", utc_day(F.unix_seconds("fetched_at")))
-    writer = (
-        landed.writeStream.format("parquet")
-        .option("path", landing)
-        .option("checkpointLocation", checkpoint)
-        .partitionBy("day")
-    )
-    writer = writer.trigger(processingTime=processing_time or f"{tick_seconds} seconds")
-    return writer.start()

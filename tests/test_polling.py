@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import datetime
 
-from footfall.sources.polling import fetch, poll_endpoints, poll_rounds, start_landing_stream
+from footfall.sources.polling import fetch, poll_endpoints, poll_rounds
+from footfall.streaming.polling import landed_polls, poll_due, start_polling
 
 FILES = ("file://",)
 
@@ -51,17 +52,54 @@ def test_a_gateway_registered_between_rounds_joins_the_next(spark, tmp_path):
     assert landed.where("NOT ok AND gateway_id = 9").count() == 2
 
 
-def test_polling_stream_lands_every_answer(spark, tmp_path):
-    (tmp_path / "gw").write_text("{}")
-    rows = [(i, f"file://{tmp_path}/gw", 1) for i in range(3)]
-    fleet = spark.createDataFrame(rows, "gateway_id BIGINT, url STRING, poll_seconds INT")
-    query = start_landing_stream(spark, fleet, f"{tmp_path}/landing", f"{tmp_path}/cp", tick_seconds=1, schemes=FILES)
+def _run_until(query, done, seconds=90):
     try:
-        for _ in range(60):
-            if any(p["numInputRows"] for p in query.recentProgress):
+        for _ in range(seconds):
+            if done() or not query.isActive:
                 break
             query.awaitTermination(1)
     finally:
         query.stop()
-    landed = spark.read.parquet(f"{tmp_path}/landing")
-    assert {(r["gateway_id"], r["body"]) for r in landed.collect()} == {(i, "{}") for i in range(3)}
+    assert query.exception() is None and done()
+
+
+def test_a_gateway_added_while_the_stream_runs_is_polled(spark, tmp_path):
+    (tmp_path / "gw").write_text("{}")
+    landing, registry = f"{tmp_path}/landing", f"{tmp_path}/gateways"
+
+    def register(i):
+        row = [(i, f"file://{tmp_path}/gw", 1)]
+        spark.createDataFrame(row, "gateway_id BIGINT, url STRING, poll_seconds INT").write.mode("append").parquet(registry)
+
+    def polls(i):
+        return {r["round"] for r in landed_polls(spark, landing).where(f"ok AND gateway_id = {i}").collect()}
+
+    def start():
+        return start_polling(spark, lambda _: spark.read.parquet(registry), landing, f"{tmp_path}/cp", 1, schemes=FILES)
+
+    register(1)
+    query = start()
+
+    def second_joins():
+        if polls(1) and not polls(2) and spark.read.parquet(registry).count() == 1:
+            register(2)
+        return bool(polls(2))
+
+    _run_until(query, second_joins)
+    before = max(polls(1))
+    # Restarted, the stream goes on with later rounds and polls none again.
+    _run_until(start(), lambda: max(polls(1)) > before)
+    assert landed_polls(spark, landing).groupBy("gateway_id", "round").count().where("count > 1").count() == 0
+    assert polls(1) == set(range(max(polls(1)) + 1))
+
+
+def test_failing_gateways_are_polled_less_and_less(spark, tmp_path):
+    (tmp_path / "gw").write_text("{}")
+    rows = [(1, f"file://{tmp_path}/gw", 60), (2, f"file://{tmp_path}/absent", None), (3, f"file://{tmp_path}/gw", 180)]
+    fleet = spark.createDataFrame(rows, "gateway_id BIGINT, url STRING, poll_seconds INT")
+    for number in [0, 1, 2, 2, *range(3, 12)]:
+        poll_due(fleet, f"{tmp_path}/landing", number, tick_seconds=60, max_missed=3, retries=0, schemes=FILES)
+    rounds = {i: [] for i in (1, 2, 3)}
+    for r in landed_polls(spark, f"{tmp_path}/landing").orderBy("round").collect():
+        rounds[r["gateway_id"]].append(r["round"])
+    assert rounds == {1: list(range(12)), 2: [0, 2, 6, 10], 3: [0, 3, 6, 9]}
