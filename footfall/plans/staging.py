@@ -8,12 +8,13 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall.operators.kpis import kpi_series
 from footfall.plans.tables import read_or_empty
 from footfall.session import scratch_path
 from footfall.sources.tables import HISTORY, ROSTER, read_table
-from footfall.sources.relational import RelationalStore, append_by_position, read_in_ranges
+from footfall.sources.relational import ARRIVAL, RelationalStore, append_by_position, read_in_ranges
 
 # Staged tables and the numeric column used to split their reads; the vendor
 # lookup is never drained.
@@ -41,7 +42,9 @@ def drain_staging(
 ) -> DataFrame:
     """Copy each staged table to a new folder ``durable_root/<table>/drain=<id>`` and then empty it.
 
-    Writers must be paused for the drain. Each table is read in parallel by
+    From a table partitioned by arrival, only the arrivals that were there when
+    the drain began are copied and removed, so its writers may go on. Writers of
+    other tables must be paused. Each table is read in parallel by
     key ranges and written as Parquet; it is emptied only after its copy has
     been written and holds as many rows. Earlier drains stay, and an empty table
     adds nothing to them. A table that fails keeps its rows and doesn't stop the
@@ -51,15 +54,22 @@ def drain_staging(
     tables = dict(STAGED_TABLES if tables is None else tables)
 
     def drain(name: str) -> tuple[str, int, int]:
-        expected = store.read(spark, name).count()
+        arrivals = store.arrivals(spark, name)
+        staged = read_in_ranges(spark, store, name, tables[name], parts)
+        if arrivals is not None:
+            staged = staged.where(F.col(ARRIVAL).isin(arrivals)).drop(ARRIVAL)
+        expected = staged.count() if arrivals is not None else store.read(spark, name).count()
         if expected == 0:
             return name, 0, 0
         target = f"{durable_root}/{name}/drain={uuid.uuid4().hex[:12]}"
-        read_in_ranges(spark, store, name, tables[name], parts).write.parquet(target)
+        staged.write.parquet(target)
         copied = spark.read.parquet(target).count()
         if copied != expected:
             raise RuntimeError(f"{target} holds {copied} of {expected} rows")
-        store.truncate(spark, name)
+        if arrivals is None:
+            store.truncate(spark, name)
+        else:
+            store.drop_arrivals(spark, name, arrivals)
         return name, copied, store.read(spark, name).count()
 
     report, failed = [], []
@@ -78,7 +88,7 @@ def drain_staging(
 
 def durable_copy(spark: SparkSession, store: RelationalStore, durable_root: str, name: str) -> DataFrame:
     """Everything that drains have copied from one staged table so far."""
-    return read_or_empty(spark, f"{durable_root}/{name}", store.read(spark, name).schema)
+    return read_or_empty(spark, f"{durable_root}/{name}", store.read(spark, name).drop(ARRIVAL).schema)
 
 
 def create_report_table(spark: SparkSession, name: str, location: str) -> None:

@@ -5,21 +5,27 @@ tables of the session catalog (``RelationalStore.catalog``):
 
 * ``read_in_ranges``: reads a database table in parallel, one task per range of
   a numeric key plus one for NULL keys, so no row is lost or read twice however
-  the ranges fall; the schema comes from the source. A catalog table is read by
-  its files.
+  the ranges fall; the schema comes from the source. The database cuts the
+  ranges to hold equally many rows. A catalog table is read by its files.
 * ``append_by_position``: appends rows in the target table's column order,
   skipping batch keys the target already holds.
 * ``truncate``: empties a table and keeps its definition.
+* ``arrivals`` and ``drop_arrivals``: a catalog table partitioned by ``ARRIVAL``
+  can be emptied of some arrivals while others come in.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Partition column of staging tables whose writers go on during a drain; each append is an arrival of its own.
+ARRIVAL = "arrival"
+
 
 @dataclass(frozen=True)
 class RelationalStore:
@@ -52,10 +58,10 @@ class RelationalStore:
         df = spark.table(self.name(table))
         return df.where(" OR ".join(f"({p})" for p in predicates)) if predicates else df
 
-    def bounds(self, spark: SparkSession, table: str, key: str) -> tuple:
-        """Least and largest ``key`` of a database table, worked out by the database."""
-        query = f"(SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {table}) b"
-        return tuple(spark.read.jdbc(self.url, query, properties=self.properties).first())
+    def range_starts(self, spark: SparkSession, table: str, key: str, parts: int) -> list[int]:
+        """Least ``key`` of each of ``parts`` equally large parts of a database table, worked out by the database."""
+        query = f"({range_starts_sql(table, key, parts)}) b"
+        return [int(r[0]) for r in spark.read.jdbc(self.url, query, properties=self.properties).collect()]
 
     def columns(self, spark: SparkSession, table: str) -> list[str]:
         if self.is_jdbc:
@@ -69,6 +75,25 @@ class RelationalStore:
         else:
             spark.sql(f"TRUNCATE TABLE {self.name(table)}")
 
+    def arrivals(self, spark: SparkSession, table: str) -> list[str] | None:
+        """The arrivals that a catalog table holds now; None for tables that aren't partitioned by arrival."""
+        if self.is_jdbc or ARRIVAL not in self.columns(spark, table):
+            return None
+        # Partition values alone answer this; no row is read.
+        return [r[0].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()]
+
+    def drop_arrivals(self, spark: SparkSession, table: str, arrivals: Sequence[str]) -> None:
+        """Remove these arrivals with their rows; all others stay."""
+        if arrivals:
+            parts = ", ".join(f"PARTITION ({ARRIVAL} = '{a}')" for a in arrivals)
+            spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS {parts}")
+
+    def append_arrival(self, df: DataFrame, table: str) -> str:
+        """Append rows to a table partitioned by arrival, as a new arrival; returns its name."""
+        arrival = uuid.uuid4().hex
+        self.append(df.withColumn(ARRIVAL, F.lit(arrival)).select(*self.columns(df.sparkSession, table)), table)
+        return arrival
+
     def append(self, df: DataFrame, table: str) -> None:
         if self.is_jdbc:
             df.write.mode("append").jdbc(self.url, table, properties=self.properties)
@@ -76,19 +101,20 @@ class RelationalStore:
             df.write.insertInto(self.name(table))
 
 
-def key_ranges(lo: int, hi: int, parts: int, key: str) -> list[str]:
-    """Predicates covering [lo, hi] in ``parts`` contiguous ranges, the ends open, plus NULL keys."""
-    parts = max(1, parts)
-    step = max(1, -(-(hi - lo + 1) // parts))
-    bounds = list(range(lo + step, hi + 1, step))
-    preds = []
-    prev = None
-    for b in bounds:
-        preds.append(f"{key} < {b}" if prev is None else f"{key} >= {prev} AND {key} < {b}")
-        prev = b
-    preds.append(f"{key} >= {prev}" if prev is not None else f"{key} IS NOT NULL")
-    preds.append(f"{key} IS NULL")
-    return preds
+def range_starts_sql(table: str, key: str, parts: int) -> str:
+    """SQL for the least ``key`` of each of ``parts`` parts that hold equally many rows; far-off keys don't matter."""
+    placed = f"SELECT {key} AS k, NTILE({max(1, parts)}) OVER (ORDER BY {key}) AS part FROM {table} WHERE {key} IS NOT NULL"
+    return f"SELECT MIN(k) AS k FROM ({placed}) placed GROUP BY part"
+
+
+def key_ranges(starts: Sequence[int], key: str) -> list[str]:
+    """Predicates for contiguous ranges that begin at ``starts``, the ends open, plus NULL keys."""
+    # The first range is open below, so its start sets no bound.
+    bounds = sorted(set(starts))[1:]
+    above = ["", *(f"{key} >= {b}" for b in bounds)]
+    below = [*(f"{key} < {b}" for b in bounds), ""]
+    ranges = [" AND ".join(filter(None, pair)) or f"{key} IS NOT NULL" for pair in zip(above, below)]
+    return [*ranges, f"{key} IS NULL"]
 
 
 def read_in_ranges(
@@ -101,10 +127,7 @@ def read_in_ranges(
     """Read a table in parallel: a database by ranges of a numeric ``key``, a catalog table by its files."""
     if key is None or not store.is_jdbc:
         return store.read(spark, table)
-    lo, hi = store.bounds(spark, table, key)
-    if lo is None:
-        return store.read(spark, table)
-    return store.read(spark, table, key_ranges(int(lo), int(hi), parts, key))
+    return store.read(spark, table, key_ranges(store.range_starts(spark, table, key, parts), key))
 
 
 def append_by_position(

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.plans.staging import create_report_table, drain_staging, durable_copy, publish_kpi_series
-from footfall.sources.relational import RelationalStore, key_ranges, read_in_ranges
+from footfall.sources.relational import ARRIVAL, RelationalStore, key_ranges, range_starts_sql, read_in_ranges
 from tests.conftest import sf_dir
 from footfall.sources.tables import read_table
 
@@ -23,9 +23,42 @@ def _stage(spark, tmp_path, frames):
 
 @pytest.mark.parametrize("parts", [1, 3, 4, 50, 200])
 def test_each_row_lies_in_one_key_range(spark, parts):
-    rows = spark.createDataFrame([(k,) for k in [None, *range(10, 96)]], "k BIGINT")
-    hits = sum(F.coalesce(F.expr(p), F.lit(False)).cast("int") for p in key_ranges(10, 95, parts, "k"))
-    assert [r[0] for r in rows.select(hits).distinct().collect()] == [1]
+    # Two far-off times, a repeated one and missing ones.
+    keys = [None, None, -(10**15), 10**15, *range(10, 96), *[50] * 10]
+    rows = spark.createDataFrame([(k,) for k in keys], "k BIGINT")
+    rows.createOrReplaceTempView("keyed_rows")
+    starts = [r[0] for r in spark.sql(range_starts_sql("keyed_rows", "k", parts)).collect()]
+    ranges = key_ranges(starts, "k")
+    hits = [F.coalesce(F.expr(p), F.lit(False)).cast("int") for p in ranges]
+    assert [r[0] for r in rows.select(sum(hits)).distinct().collect()] == [1]
+    largest = max(rows.agg(*[F.sum(h).alias(f"h{i}") for i, h in enumerate(hits)]).first())
+    assert largest <= len(keys) / parts + 11
+
+
+def test_an_empty_table_has_one_range_and_its_missing_keys():
+    assert key_ranges([], "k") == ["k IS NOT NULL", "k IS NULL"]
+
+
+def test_rows_that_arrive_during_a_drain_stay(spark, tmp_path, monkeypatch):
+    name = f"staged_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE TABLE {name} (k BIGINT, {ARRIVAL} STRING) USING parquet PARTITIONED BY ({ARRIVAL}) LOCATION '{tmp_path}/{name}'")
+    store, durable = RelationalStore.catalog(), f"{tmp_path}/durable"
+    row = lambda k: spark.createDataFrame([(k,)], "k BIGINT")
+    store.append_arrival(row(1), name)
+    store.append_arrival(row(None), name)
+    drop = RelationalStore.drop_arrivals
+
+    def late(self, session, table, arrivals):
+        # A writer adds a row after the copy has been made, before the table is emptied.
+        self.append_arrival(row(2), table)
+        drop(self, session, table, arrivals)
+
+    monkeypatch.setattr(RelationalStore, "drop_arrivals", late)
+    assert drain_staging(spark, store, durable, {name: "k"}).collect() == [(name, 2, 1)]
+    monkeypatch.setattr(RelationalStore, "drop_arrivals", drop)
+    assert drain_staging(spark, store, durable, {name: "k"}).collect() == [(name, 1, 0)]
+    assert drain_staging(spark, store, durable, {name: "k"}).collect() == [(name, 0, 0)]
+    assert {r["k"] for r in durable_copy(spark, store, durable, name).collect()} == {None, 1, 2}
 
 
 def test_ranged_read_keeps_every_row(spark, tmp_path):
