@@ -10,7 +10,7 @@ inside. Two facts decide that:
   of neighbours, encoded on its own, stays the same two tokens.
 
 So the cost grows with the length of a text even if it holds one endless word.
-Decoding joins the bytes of the tokens in order.
+Decoding joins the bytes of both halves of the tokens, up the same kind of tree.
 """
 
 from __future__ import annotations
@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 
 #: The split pattern of the vocabulary files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-LEAF_CHARS = 8192
+#: Longest part of a text, and of one match of the split pattern, that is encoded in one go.
+LEAF_CHARS = 512
 LEAF_BYTES = 64
 _SEAM = regex.compile(r"(?<=\S)(?=[ \n])")
 
@@ -111,7 +112,10 @@ class TreeCodec:
         return [self.ranks[p] for p in parts]
 
     def decode(self, tokens: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, tokens))
+        if len(tokens) <= self.leaf_chars:
+            return b"".join(map(self.tokens.__getitem__, tokens))
+        middle = len(tokens) // 2
+        return self.decode(tokens[:middle]) + self.decode(tokens[middle:])
 
 
 @lru_cache(maxsize=2)

@@ -11,11 +11,11 @@ def fold(id_col: str, folds: int) -> Column:
     return (F.crc32(F.col(id_col).cast("string").cast("binary")) % folds).cast("int")
 
 
-def sampled(rows: DataFrame, limit: int, id_col: str = "doc_id") -> DataFrame:
-    """At most ``limit`` rows, chosen by a hash of the id."""
-    return rows.orderBy(F.xxhash64(id_col), id_col).limit(limit)
-
-
-def texts_of(docs: DataFrame, chosen: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The documents named in a sample, with the sample's columns. The sample's limit bounds the broadcast."""
-    return docs.join(F.broadcast(chosen), id_col)
+def sampled_texts(docs: DataFrame, limit: int, id_col: str = "doc_id") -> DataFrame:
+    """At most ``limit`` of the rows of (id, text), chosen by a hash of both; repeated rows count once.
+
+    Only hashes are sorted; texts stay where they are until the rows are chosen.
+    """
+    hashed = docs.withColumn("_hash", F.xxhash64(id_col, "text"))
+    last = hashed.select("_hash").distinct().orderBy("_hash").limit(limit).agg(F.max("_hash")).first()[0]
+    return hashed.where(F.col("_hash") <= F.lit(last)).dropDuplicates(["_hash"]).drop("_hash")

@@ -1,9 +1,11 @@
 """A quality classifier learned from trusted positives and unlabelled text.
 
 Nothing is known to be bad: the model sees texts marked as good, a sample of
-unlabelled web text, and the share of good texts among all (the class prior). It
-minimises the non-negative unbiased risk: the loss of calling unlabelled text bad,
-less the part that good texts cause there, which may not fall below zero.
+unlabelled web text, and the share of good texts among all (the class prior),
+estimated from the same two samples. It minimises the non-negative unbiased risk:
+the loss of calling unlabelled text bad, less the part that good texts cause
+there, which may not fall below zero. The trusted texts should be a fair sample of
+all good ones; kinds of good text that are missing among them count as poor.
 
 The logistic loss leaves many poor texts with middling scores. So the scores are
 then shifted to put the cut with the least estimated error at ``CUT``.
@@ -11,15 +13,15 @@ then shifted to put the cut with the least estimated error at ``CUT``.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.labelled import sampled, texts_of
+from footfall.llm.labelled import sampled_texts
 from footfall.llm.shingles import text_bytes, word_hashes
 
 MAX_POSITIVES = 10_000
@@ -86,30 +88,75 @@ def best_cut(good: np.ndarray, web: np.ndarray, prior: float) -> float:
     return float((least + web[web < least].max(initial=least - 20)) / 2)
 
 
-def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 600, rate: float = 0.05) -> QualityModel:
-    """Minimise the non-negative risk with the logistic loss by Adam steps over both whole samples."""
+def _descend(
+    positive: np.ndarray, unlabelled: np.ndarray, bias: float, slope: Callable[..., np.ndarray], steps: int, rate: float
+) -> QualityModel:
+    """Adam steps over both whole samples along ``slope(gradient, p_good, p_web)``.
+
+    ``gradient("good" or "web", per_row)`` sums a value per row over the weights that the row uses.
+    """
     edges = np.quantile(unlabelled, np.linspace(0, 1, BINS + 1)[1:-1], axis=0).T
-    model = QualityModel(edges, np.zeros(BINS * unlabelled.shape[1]), float(np.log(prior / (1 - prior))))
-    good, web = model.design(positive), model.design(unlabelled)
+    model = QualityModel(edges, np.zeros(BINS * unlabelled.shape[1]), bias)
+    designs = {"good": model.design(positive), "web": model.design(unlabelled)}
     theta = np.append(model.weights, model.bias)
     mean, square = np.zeros_like(theta), np.zeros_like(theta)
 
-    def gradient(design: np.ndarray, per_row: np.ndarray) -> np.ndarray:
+    def gradient(sample: str, per_row: np.ndarray) -> np.ndarray:
+        design = designs[sample]
         by_bin = np.bincount(design.ravel(), np.repeat(per_row, design.shape[1]), len(theta) - 1)
         return np.append(by_bin, per_row.sum()) / len(design)
 
     for step in range(1, steps + 1):
-        p_good = 1 / (1 + np.exp(-(theta[good].sum(axis=1) + theta[-1])))
-        p_web = 1 / (1 + np.exp(-(theta[web].sum(axis=1) + theta[-1])))
+        p_good, p_web = (1 / (1 + np.exp(-(theta[design].sum(axis=1) + theta[-1]))) for design in designs.values())
+        down = slope(gradient, p_good, p_web)
+        down[:-1] += 1e-4 * theta[:-1]
+        mean, square = 0.9 * mean + 0.1 * down, 0.999 * square + 0.001 * down**2
+        theta = theta - rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
+    return QualityModel(edges, theta[:-1], float(theta[-1]))
+
+
+def good_share(good: np.ndarray, web: np.ndarray, doubt: float = 0.1) -> float:
+    """The share of good texts in the web sample, from the scores of both samples by a model that saw neither.
+
+    Above any cut, the web holds at least its share of the good texts found there. The cut taken is the one at
+    which the quotient of both rates, with its sampling error at confidence 1 - ``doubt``, is least.
+    """
+    cuts = np.unique(good)
+    found = 1 - np.searchsorted(np.sort(good), cuts) / len(good)
+    called = 1 - np.searchsorted(np.sort(web), cuts) / len(web)
+    error = sum(np.sqrt(np.log(4 / doubt) / (2 * len(sample))) for sample in (good, web))
+    best = np.argmin((called + error) / found)
+    return float(called[best] / found[best])
+
+
+def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray, steps: int = 300, rate: float = 0.05) -> float:
+    """The class prior: a model that tells both samples apart learns from one half of each and is read on the other."""
+
+    def apart(gradient, p_good, p_web):
+        return gradient("good", p_good - 1) + gradient("web", p_web)
+
+    shares = []
+    for seen in (0, 1):
+        model = _descend(positive[seen::2], unlabelled[seen::2], 0.0, apart, steps, rate)
+        shares.append(good_share(model.scores(positive[1 - seen :: 2]), model.scores(unlabelled[1 - seen :: 2])))
+    return float(np.clip(np.mean(shares), 0.01, 0.99))
+
+
+def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 600, rate: float = 0.05) -> QualityModel:
+    """Minimise the non-negative risk with the logistic loss."""
+
+    def risk(gradient, p_good, p_web):
         bad_risk = -np.log1p(-p_web.clip(0, 1 - 1e-9)).mean() + prior * np.log1p(-p_good.clip(0, 1 - 1e-9)).mean()
-        bad = gradient(web, p_web) - prior * gradient(good, p_good)
+        bad = gradient("web", p_web) - prior * gradient("good", p_good)
         # Below zero, the estimate has overfitted: step back along that part alone.
-        slope = prior * gradient(good, p_good - 1) + bad if bad_risk >= 0 else -bad
-        slope[:-1] += 1e-4 * theta[:-1]
-        mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
-        theta = theta - rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-    cut = best_cut(theta[good].sum(axis=1), theta[web].sum(axis=1), prior)
-    return QualityModel(edges, theta[:-1], float(np.log(CUT / (1 - CUT))) - cut)
+        return prior * gradient("good", p_good - 1) + bad if bad_risk >= 0 else -bad
+
+    model = _descend(positive, unlabelled, float(np.log(prior / (1 - prior))), risk, steps, rate)
+
+    def values(x: np.ndarray) -> np.ndarray:
+        return model.weights[model.design(x)].sum(axis=1)
+
+    return replace(model, bias=float(np.log(CUT / (1 - CUT))) - best_cut(values(positive), values(unlabelled), prior))
 
 
 def _featured(rows: DataFrame) -> np.ndarray:
@@ -118,6 +165,7 @@ def _featured(rows: DataFrame) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array(list(features(batch.column(0))), pa.list_(pa.float64()))], ["x"])
 
     found = rows.select("text").mapInArrow(run, "x array<double>").toArrow().column("x").to_pylist()
+    # In an order of their own, so that reruns agree and both halves of a sample are alike.
     return np.array(sorted(found)) if found else np.zeros((0, len(_KINDS) + 6))
 
 
@@ -131,19 +179,18 @@ def train(
 ) -> QualityModel | None:
     """Fit on at most ``max_positives`` good and ``max_unlabelled`` unlabelled documents.
 
-    ``labels`` holds (id, quality). Rows with quality 1 are the trusted positives.
-    The class prior is the share of 1 among the labels. Without positives there is
-    no model.
+    ``labels`` holds (id, quality). Rows with quality 1 are the trusted positives;
+    other labels are not used. With fewer than two positives there is no model.
     """
     texts = docs.select(id_col, F.col(text_col).alias("text"))
-    prior = labels.agg(F.avg("quality")).first()[0]
-    if not prior:
-        return None
-    positive = _featured(texts_of(texts, sampled(labels.where("quality = 1").select(id_col), max_positives, id_col), id_col))
-    unlabelled = _featured(texts_of(texts, sampled(texts.select(id_col), max_unlabelled, id_col), id_col))
-    if not len(positive):
+    marked = labels.where("quality = 1").select(id_col).distinct().orderBy(F.xxhash64(id_col), id_col).limit(max_positives)
+    # The limit bounds the broadcast; an id may still stand for many documents.
+    trusted = texts.join(F.broadcast(marked), id_col, "left_semi")
+    positive = _featured(sampled_texts(trusted, max_positives, id_col))
+    unlabelled = _featured(sampled_texts(texts, max_unlabelled, id_col))
+    if len(positive) < 2:
         return None
-    return fit(positive, unlabelled, min(max(prior, 0.01), 0.99))
+    return fit(positive, unlabelled, estimate_prior(positive, unlabelled))
 
 
 def score_documents(docs: DataFrame, model: QualityModel | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

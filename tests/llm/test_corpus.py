@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm import block_naming, byte_bpe, quality_pu, slot_sharding, source_mixing, surrogates
 from footfall.llm import tensored_minhash, toxicity_grammar, transcript_roles, weighted_fingerprints
+from footfall.llm.labelled import sampled_texts
 from footfall.llm.queries import RANKS
 
 SCHEMA = "doc_id BIGINT, text STRING, source STRING, row STRING, id INT"
@@ -170,6 +171,34 @@ def test_quality_model_learns_without_negatives():
     assert model.scores(x).min() > 0.5 > model.scores(y).max()
 
 
+def test_class_prior_is_read_off_the_two_samples():
+    draw = np.random.default_rng(3)
+    good, poor = draw.normal(2, 1, (6000, 3)), draw.normal(-2, 1, (1000, 3))
+    web = draw.permutation(np.concatenate([good[2000:], poor]))
+    assert abs(quality_pu.estimate_prior(good[:2000], web) - 0.8) < 0.05
+
+
+def test_quality_is_learned_from_good_labels_alone(spark):
+    # Made-up prose and junk; many documents share one id, and one has neither id nor text.
+    prose = [(i if i % 3 else -1, f"some plain words number {10 + i * 37 % 90} in a sentence that goes on") for i in range(300)]
+    junk = [(1000 + i, "%% ## " * (5 + i % 7)) for i in range(60)]
+    docs = spark.createDataFrame([*prose, *junk, (None, None)], "doc_id INT, text STRING")
+    labels = spark.createDataFrame([(i, 1) for i in [-1, *range(100)]], "doc_id INT, quality INT")
+    rows = quality_pu.score_documents(docs, quality_pu.train(docs, labels, max_positives=150, max_unlabelled=250)).collect()
+    assert len(rows) == 361
+    assert all((r["score"] >= quality_pu.CUT) == (r["doc_id"] < 1000) for r in rows if r["doc_id"] is not None)
+    assert quality_pu.train(docs, labels.where("false")) is None
+    assert quality_pu.train(docs.where("false"), labels) is None
+
+
+def test_text_samples_hold_each_row_once(spark):
+    rows = [(1, f"text {i % 40}") for i in range(400)] + [(None, None)] * 5
+    docs = spark.createDataFrame(rows, "doc_id INT, text STRING")
+    assert sampled_texts(docs, 25).count() == 25
+    assert {tuple(r) for r in sampled_texts(docs, 100).collect()} == set(rows)
+    assert sampled_texts(docs, 100).count() == 41
+
+
 def test_quality_cut_has_the_least_estimated_error():
     draw = np.random.default_rng(2)
     good, poor = draw.normal(4, 1, 4000), draw.normal(0, 1, 1000)
