@@ -84,6 +84,36 @@ def site_wifi_uptake(
     )
 
 
+def traffic_rollup(history: DataFrame, gateways: DataFrame, zones: DataFrame) -> DataFrame:
+    """Distinct visitors per local day, week and month for each gateway, each tenant and the whole fleet.
+
+    Weeks start on Monday. Visitors who return, or visit several gateways of one unit, count once;
+    ``visitor_days`` counts each of their days.
+    """
+    owner = gateways.select("gateway_id", F.lower(F.regexp_replace("tenant", r"^\s+|\s+$", "")).alias("tenant"))
+    daily = (
+        _heard_at(history, gateways)
+        .join(zones.select("gateway_id", "time_zone"), "gateway_id", "left")
+        .select("gateway_id", local_day("time", "time_zone").alias("day"), "client")
+        .distinct()
+        .join(owner, "gateway_id")
+    )
+    units = F.create_map(
+        F.lit("gateway"), F.col("gateway_id").cast("string"), F.lit("tenant"), F.col("tenant"), F.lit("all"), F.lit("all")
+    )
+    periods = F.create_map(
+        F.lit("day"), F.col("day"), F.lit("week"), F.trunc("day", "week"), F.lit("month"), F.trunc("day", "month")
+    )
+    days = daily.select(F.explode(units).alias("level", "unit"), "day", "client").distinct()
+    period = ["level", "unit", "period", "period_start"]
+    per_device = (
+        days.select("level", "unit", "client", F.explode(periods).alias("period", "period_start"))
+        .groupBy(*period, "client")
+        .agg(F.count(F.lit(1)).alias("_days"))
+    )
+    return per_device.groupBy(*period).agg(F.count(F.lit(1)).alias("visitors"), F.sum("_days").alias("visitor_days"))
+
+
 def weekly_retention(history: DataFrame, gateways: DataFrame) -> DataFrame:
     """Of the devices a tenant first heard in a week, how many it heard again in each later week.
 

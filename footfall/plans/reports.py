@@ -6,11 +6,13 @@ an optional roster batch id and default to the latest one.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.config import DEFAULT_THRESHOLDS, Thresholds
-from footfall.operators import associations, audits, kpis, profiles, segments, site_days, sites, traffic, vendors, visits
+from footfall.operators import associations, audits, kpis, movement, profiles, pseudonyms, segments, site_days, sites, traffic, vendors, visits
 from footfall.sources.tables import (
     ACCESS_POINTS,
     CONNECTIONS,
@@ -303,6 +305,26 @@ def per_sniffer_kpi_series(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.per_sniffer_kpi_series(_roster(spark, folder), _history(spark, folder))
 
 
+def traffic_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct visitors per day, week and month for each gateway, each tenant and the whole fleet."""
+    return site_days.traffic_rollup(_history(spark, folder), read_table(spark, folder, GATEWAYS), read_table(spark, folder, ZONES))
+
+
+def site_peak_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    """The fullest moment of every gateway's local days."""
+    return movement.site_peak_occupancy(_history(spark, folder), read_table(spark, folder, GATEWAYS), read_table(spark, folder, ZONES))
+
+
+def visitor_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """Moves between gateways, from each visit to the device's next one."""
+    return movement.visitor_flows(_history(spark, folder), read_table(spark, folder, GATEWAYS))
+
+
+def pseudonymous_history(spark: SparkSession, folder: str, secret: bytes | None = None) -> DataFrame:
+    """Signal history with daily pseudonyms in place of MACs; without a ``secret``, each run draws its own."""
+    return pseudonyms.pseudonymous_history(_history(spark, folder), secret or secrets.token_bytes(32))
+
+
 # Single metrics of the KPI series: each is one aggregate of the report, per roster batch.
 
 
