@@ -46,9 +46,9 @@ def poll_due(
     every = fleet.select("gateway_id", _interval(tick_seconds).alias("_every"))
     if not path_exists(spark, f"{target}/_SUCCESS"):
         due = fleet.where(F.lit(number) % _interval(tick_seconds) == 0)
-        waiting = before.where(F.col("due_round") > number)
-        polled = poll_endpoints(due.join(waiting, "gateway_id", "left_anti"), **options)
-        polled.write.mode("overwrite").parquet(target)
+        if max_missed > 0:
+            due = due.join(before.where(F.col("due_round") > number), "gateway_id", "left_anti")
+        poll_endpoints(due, **options).write.mode("overwrite").parquet(target)
     if max_missed < 1:
         return
     answers = spark.read.schema(POLL_SCHEMA).parquet(target).select("gateway_id", "ok")
