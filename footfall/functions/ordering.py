@@ -7,6 +7,11 @@ The window runs per (device, slice), so a busy device spreads over as many
 tasks as it has slices, and a second, tiny window over one summary row per
 slice carries the previous slice's last time and running totals across the
 cut. Both steps are exact.
+
+Spark sizes tasks by compressed bytes. Sightings compress so well that such a
+task would hold many millions of them, and ordering takes memory per row. So
+callers deal the rows over a number of tasks that rises with the table
+(``ordering_tasks``).
 """
 
 from __future__ import annotations
@@ -19,26 +24,47 @@ from pyspark.sql import functions as F
 from footfall.config import DEFAULT_SLICE_SECONDS
 
 
+#: Rows of a stored table for each task that orders them.
+ROWS_PER_TASK = 500_000
+
+
 def time_slice(time: str, slice_seconds: int) -> Column:
     return F.floor(F.col(time) / F.lit(slice_seconds)).cast("long")
 
 
+def ordering_tasks(stored: DataFrame) -> int:
+    """Tasks over which to deal the rows of ``stored``, so that the memory of one doesn't grow with the table."""
+    return max(stored.sparkSession.sparkContext.defaultParallelism, -(-stored.count() // ROWS_PER_TASK))
+
+
+def deal(df: DataFrame, tasks: int | None, keys: Sequence[str]) -> DataFrame:
+    """Rows with equal keys in one of ``tasks`` tasks; None leaves the number to Spark."""
+    return df.repartition(tasks, *keys) if tasks else df
+
+
+def _sliced(df: DataFrame, time: str, slice_seconds: int) -> DataFrame:
+    return df if "_slice" in df.columns else df.withColumn("_slice", time_slice(time, slice_seconds))
+
+
 def order_in_time(
     df: DataFrame,
     keys: Sequence[str],
     time: str = "time",
     weight: str | None = None,
     slice_seconds: int = DEFAULT_SLICE_SECONDS,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add ``prev_time`` and ``position`` to rows that are distinct in (keys, time).
 
+    Rows that were dealt by (keys, ``_slice``) keep that column, so they stay where they are.
+
     prev_time: the largest smaller time of the same key, NULL for the first.
     position: running total of ``weight`` (1 per row if None) over all rows of
         the key up to and including this one, in time order.
     """
     keys = list(keys)
     w_col = F.col(weight) if weight else F.lit(1)
-    sliced = df.withColumn("_slice", time_slice(time, slice_seconds)).withColumn("_w", w_col.cast("long"))
+    sliced = _sliced(df, time, slice_seconds).withColumn("_w", w_col.cast("long"))
 
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(time)
     rows = sliced.withColumn("_prev_in", F.lag(time).over(in_slice)).withColumn(
@@ -46,9 +72,9 @@ def order_in_time(
     )
 
     across = Window.partitionBy(*keys).orderBy("_slice")
+    ends = sliced.groupBy(*keys, "_slice").agg(F.max(time).alias("_hi"), F.sum("_w").alias("_n"))
     slices = (
-        sliced.groupBy(*keys, "_slice")
-        .agg(F.max(time).alias("_hi"), F.sum("_w").alias("_n"))
+        deal(ends, tasks, keys)
         .withColumn("_prev_hi", F.lag("_hi").over(across))
         .withColumn(
             "_offset",
@@ -69,6 +95,7 @@ def longest_gap(
     keys: Sequence[str],
     time: str = "time",
     slice_seconds: int = DEFAULT_SLICE_SECONDS,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Largest step between consecutive distinct times per key; keys with one time are absent.
 
@@ -76,14 +103,14 @@ def longest_gap(
     (first, last, largest inner step) cross the slice boundary.
     """
     keys = list(keys)
-    sliced = times.select(*keys, time).withColumn("_slice", time_slice(time, slice_seconds))
+    sliced = _sliced(times, time, slice_seconds)
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(time)
     slices = (
         sliced.withColumn("_step", F.col(time) - F.lag(time).over(in_slice))
         .groupBy(*keys, "_slice")
         .agg(F.min(time).alias("_lo"), F.max(time).alias("_hi"), F.max("_step").alias("_inner"))
     )
-    return merge_slices(slices, keys)
+    return merge_slices(deal(slices, tasks, keys), keys)
 
 
 def merge_slices(slices: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.config import DEFAULT_SLICE_SECONDS
-from footfall.functions.ordering import longest_gap, order_in_time, time_slice
+from footfall.functions.ordering import deal, longest_gap, order_in_time, ordering_tasks, time_slice
 
 PROFILE_COLUMNS = ["client", "samples", "first_time", "last_time", "dwell", "avg_power", "max_gap"]
 
@@ -22,15 +22,18 @@ def usable(history: DataFrame) -> DataFrame:
     return history.where(F.col("client").isNotNull() & F.col("time").isNotNull())
 
 
-def device_profiles(history: DataFrame, slice_seconds: int = DEFAULT_SLICE_SECONDS) -> DataFrame:
+def device_profiles(
+    history: DataFrame, slice_seconds: int = DEFAULT_SLICE_SECONDS, tasks: int | None = None
+) -> DataFrame:
     """One row per device: samples, first_time, last_time, dwell, avg_power, max_gap.
 
     One shuffle on (device, time slice) carries all raw rows; everything after
     it works on one summary row per slice.
     """
+    tasks = tasks or ordering_tasks(history)
     rows = usable(history).select("client", "time", "power").withColumn("_slice", time_slice("time", slice_seconds))
     per_second = (
-        rows.repartition("client", "_slice")
+        deal(rows, tasks, ["client", "_slice"])
         .groupBy("client", "_slice", "time")
         .agg(
             F.count(F.lit(1)).alias("_n"),
@@ -53,7 +56,8 @@ def device_profiles(history: DataFrame, slice_seconds: int = DEFAULT_SLICE_SECON
     )
     across = Window.partitionBy("client").orderBy("_slice")
     return (
-        slices.withColumn("_cross", F.col("_lo") - F.lag("_hi").over(across))
+        deal(slices, tasks, ["client"])
+        .withColumn("_cross", F.col("_lo") - F.lag("_hi").over(across))
         .groupBy("client")
         .agg(
             F.sum("_n").alias("samples"),
@@ -84,26 +88,31 @@ def device_avg_power(history: DataFrame) -> DataFrame:
     return history.where(F.col("client").isNotNull()).groupBy("client").agg(F.avg("power").alias("avg_power"))
 
 
-def distinct_seconds(history: DataFrame) -> DataFrame:
-    """(client, time) pairs heard at least once."""
-    return usable(history).select("client", "time").distinct()
+def distinct_seconds(history: DataFrame, slice_seconds: int, tasks: int) -> DataFrame:
+    """(client, time) pairs heard at least once, dealt by device and time slice (``_slice``)."""
+    times = usable(history).select("client", "time", time_slice("time", slice_seconds).alias("_slice"))
+    return deal(times, tasks, ["client", "_slice"]).distinct()
+
+
+def _in_order(history: DataFrame, slice_seconds: int) -> DataFrame:
+    tasks = ordering_tasks(history)
+    return order_in_time(distinct_seconds(history, slice_seconds, tasks), ["client"], tasks=tasks)
 
 
 def device_max_gap(history: DataFrame, slice_seconds: int = DEFAULT_SLICE_SECONDS) -> DataFrame:
     """Longest absence per device; devices heard in one distinct second are absent."""
-    return longest_gap(distinct_seconds(history), ["client"], slice_seconds=slice_seconds)
+    tasks = ordering_tasks(history)
+    return longest_gap(distinct_seconds(history, slice_seconds, tasks), ["client"], tasks=tasks)
 
 
 def sighting_rank(history: DataFrame, slice_seconds: int = DEFAULT_SLICE_SECONDS) -> DataFrame:
     """Numbers each device's distinct sighting times 1, 2, 3... in time order."""
-    ordered = order_in_time(distinct_seconds(history), ["client"], slice_seconds=slice_seconds)
-    return ordered.select("client", "time", F.col("position").alias("row_num"))
+    return _in_order(history, slice_seconds).select("client", "time", F.col("position").alias("row_num"))
 
 
 def sighting_gaps(history: DataFrame, slice_seconds: int = DEFAULT_SLICE_SECONDS) -> DataFrame:
     """Seconds since the previous distinct sighting time, for every time that has one."""
-    ordered = order_in_time(distinct_seconds(history), ["client"], slice_seconds=slice_seconds)
-    return ordered.where(F.col("prev_time").isNotNull()).select(
+    return _in_order(history, slice_seconds).where(F.col("prev_time").isNotNull()).select(
         "client", "time", (F.col("time") - F.col("prev_time")).alias("gap")
     )
 
@@ -113,6 +122,7 @@ def legacy_ranks(
     listed: DataFrame,
     keys: list[str] | None = None,
     slice_seconds: int = DEFAULT_SLICE_SECONDS,
+    tasks: int | None = None,
 ) -> DataFrame:
     """The as-written legacy rank of each distinct sighting time.
 
@@ -125,14 +135,19 @@ def legacy_ranks(
     key may see, with the same key columns. Returns keys, client, time, row_num.
     """
     keys = list(keys or [])
-    per_second = (
+    tasks = tasks or ordering_tasks(history)
+    seen = (
         usable(history)
-        .join(listed.select(*keys, "client"), [*keys, "client"], "left_semi")
-        .groupBy(*keys, "client", "time")
-        .agg(F.count(F.lit(1)).alias("_d"))
+        .select(*keys, "client", "time", time_slice("time", slice_seconds).alias("_slice"))
+        .join(listed.select(*keys, "client", "m"), [*keys, "client"])
     )
-    ordered = order_in_time(per_second, [*keys, "client"], weight="_d", slice_seconds=slice_seconds)
-    return ordered.join(listed, [*keys, "client"]).select(
+    per_second = (
+        deal(seen, tasks, [*keys, "client", "_slice"])
+        .groupBy(*keys, "client", "_slice", "time")
+        .agg(F.count(F.lit(1)).alias("_d"), F.max("m").alias("m"))
+    )
+    ordered = order_in_time(per_second, [*keys, "client"], weight="_d", tasks=tasks)
+    return ordered.select(
         *keys,
         "client",
         "time",
@@ -140,19 +155,27 @@ def legacy_ranks(
     )
 
 
-def legacy_max_gap(ranks: DataFrame, keys: list[str] | None = None) -> DataFrame:
+def legacy_max_gap(ranks: DataFrame, keys: list[str] | None = None, tasks: int | None = None) -> DataFrame:
     """As-written longest gap: largest t2 - t1 over time pairs whose ranks differ by exactly one.
 
-    The pairing is an equi-join on (keys, device, rank); the gap may be
-    negative when ties make a later rank belong to an earlier time.
+    Each time meets its partners at its own rank and at the next one, where
+    only the latest t2 and the earliest t1 count; the gap may be negative when
+    ties make a later rank belong to an earlier time.
     """
     keys = list(keys or [])
-    a = ranks.select(*keys, "client", F.col("time").alias("_t1"), (F.col("row_num") + 1).alias("_next"))
-    b = ranks.select(*keys, "client", F.col("time").alias("_t2"), F.col("row_num").alias("_next"))
+    none = F.lit(None).cast("long")
+    ends = F.array(
+        F.struct((F.col("row_num") + 1).alias("rank"), F.col("time").alias("t1"), none.alias("t2")),
+        F.struct(F.col("row_num").alias("rank"), none.alias("t1"), F.col("time").alias("t2")),
+    )
+    met = ranks.select(*keys, "client", F.explode(ends).alias("_end")).select(*keys, "client", "_end.*")
     return (
-        a.join(b, [*keys, "client", "_next"])
+        deal(met, tasks, [*keys, "client", "rank"])
+        .groupBy(*keys, "client", "rank")
+        .agg((F.max("t2") - F.min("t1")).alias("_gap"))
+        .where(F.col("_gap").isNotNull())
         .groupBy(*keys, "client")
-        .agg(F.max(F.col("_t2") - F.col("_t1")).alias("max_gap"))
+        .agg(F.max("_gap").alias("max_gap"))
     )
 
 
