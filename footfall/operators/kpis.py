@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.config import DEFAULT_SLICE_SECONDS, DEFAULT_THRESHOLDS, SECONDS_PER_DAY, Thresholds
-from footfall.functions.ordering import STRETCH_COLUMNS, merge_stretches, time_slice
+from footfall.functions.ordering import STRETCH_COLUMNS, deal, merge_stretches, ordering_tasks, time_slice
 from footfall.operators.profiles import device_profiles, legacy_max_gap, legacy_ranks, usable
 
 KPI_METRICS = [
@@ -154,19 +154,21 @@ def batch_profiles(
     ``only_requested`` first keeps the history of requested devices only,
     which pays off when few devices are asked for (one streaming micro-batch).
     """
+    tasks = ordering_tasks(history)
     h = usable(history).select("client", "time", "power", "batch_id")
     if only_requested:
         h = h.join(requests.select("client").distinct(), "client", "left_semi")
-    return profiles_at(device_versions(h, slice_seconds), requests)
+    return profiles_at(device_versions(h, slice_seconds, tasks), requests, tasks)
 
 
-def profiles_at(versions: DataFrame, requests: DataFrame) -> DataFrame:
+def profiles_at(versions: DataFrame, requests: DataFrame, tasks: int | None = None) -> DataFrame:
     """Requests answered from the versions of each device (see ``batch_profiles``)."""
     state = F.struct(*STRETCH_COLUMNS).alias("_state")
     stages = versions.select("client", F.col("_from").alias("batch_id"), state, F.lit(0).alias("_req"))
     upto = Window.partitionBy("client").orderBy("batch_id", "_req").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    both = stages.unionByName(requests.withColumn("_req", F.lit(1)), allowMissingColumns=True)
     answered = (
-        stages.unionByName(requests.withColumn("_req", F.lit(1)), allowMissingColumns=True)
+        deal(both, tasks, ["client"])
         .withColumn("_state", F.last("_state", ignorenulls=True).over(upto))
         .where(F.col("_req") == 1)
     )
@@ -197,7 +199,7 @@ def _merged(parts: DataFrame, keys: Sequence[str], *further: Column) -> DataFram
     return merged.select("client", F.col("_v.v").alias("_from"), F.col("_v.next").alias("_until"), *STRETCH_COLUMNS, *further)
 
 
-def device_versions(history: DataFrame, slice_seconds: int = DEFAULT_SLICE_SECONDS) -> DataFrame:
+def device_versions(history: DataFrame, slice_seconds: int = DEFAULT_SLICE_SECONDS, tasks: int | None = None) -> DataFrame:
     """What is known of each device after every storage batch that added samples of it.
 
     Returns client, _from (the batch), _until (the next such batch) and the
@@ -209,10 +211,10 @@ def device_versions(history: DataFrame, slice_seconds: int = DEFAULT_SLICE_SECON
     versions of its parts. So the samples of a busy device spread over many tasks,
     and what is left to merge for a whole device is a few spans per batch.
     """
+    tasks = tasks or ordering_tasks(history)
     none = F.lit(None).cast("long")
     parts = (
-        history.withColumn("_unit", time_slice("time", slice_seconds))
-        .repartition("client", "_unit")
+        deal(history.withColumn("_unit", time_slice("time", slice_seconds)), tasks, ["client", "_unit"])
         .groupBy("client", "_unit", F.col("batch_id").alias("_from"), none.alias("_until"), F.col("time").alias("_lo"))
         .agg(
             F.max("time").alias("_hi"),
@@ -225,8 +227,9 @@ def device_versions(history: DataFrame, slice_seconds: int = DEFAULT_SLICE_SECON
     )
     widths = [slice_seconds, SECONDS_PER_DAY, SPAN_DAYS * SECONDS_PER_DAY]
     for width, wider in zip(widths, widths[1:]):
-        parts = _merged(parts, ["client", "_unit"], F.floor(F.col("_unit") * width / wider).alias("_unit"))
-    return _merged(_merged(parts, ["client", "_unit"]), ["client"])
+        wider_unit = F.floor(F.col("_unit") * width / wider).alias("_unit")
+        parts = deal(_merged(parts, ["client", "_unit"], wider_unit), tasks, ["client", "_unit"])
+    return _merged(deal(_merged(parts, ["client", "_unit"]), tasks, ["client"]), ["client"])
 
 
 def legacy_batch_gaps(history: DataFrame, listed: DataFrame, slice_seconds: int = DEFAULT_SLICE_SECONDS) -> DataFrame:
@@ -245,8 +248,9 @@ def legacy_batch_gaps(history: DataFrame, listed: DataFrame, slice_seconds: int
         .where(F.col("_stored") <= F.col("batch_id"))
         .drop("_stored")
     )
-    ranks = legacy_ranks(seen, once.withColumn("m", F.lit(1)), keys=["batch_id"], slice_seconds=slice_seconds)
-    return legacy_max_gap(ranks, ["batch_id"])
+    tasks = ordering_tasks(seen)
+    ranks = legacy_ranks(seen, once.withColumn("m", F.lit(1)), ["batch_id"], slice_seconds, tasks)
+    return legacy_max_gap(ranks, ["batch_id"], tasks)
 
 
 def roster_counts(roster: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -324,11 +328,12 @@ def snapshot_profiles(
     if gap_mode not in GAP_MODES:
         raise ValueError(f"gap_mode must be one of {GAP_MODES}")
     listed = roster_counts(roster_batch, []).where(F.col("client").isNotNull())
+    tasks = ordering_tasks(history_upto)
     seen = history_upto.join(listed.select("client"), "client", "left_semi")
-    profiles = device_profiles(seen, slice_seconds)
+    profiles = device_profiles(seen, slice_seconds, tasks)
     if gap_mode == "pair_count":
-        ranks = legacy_ranks(seen, listed.withColumnRenamed("_rows", "m"), slice_seconds=slice_seconds)
-        profiles = profiles.drop("max_gap").join(legacy_max_gap(ranks), "client", "left")
+        ranks = legacy_ranks(history_upto, listed.withColumnRenamed("_rows", "m"), None, slice_seconds, tasks)
+        profiles = profiles.drop("max_gap").join(legacy_max_gap(ranks, None, tasks), "client", "left")
     return profiles
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from footfall.functions import ordering
-from footfall.operators import profiles
+from footfall.operators import kpis, profiles
 
 SIGHTINGS = "sniffer INT, client STRING, power INT, time BIGINT, batch_id BIGINT"
 
@@ -24,3 +24,9 @@ def test_sightings_are_ordered_by_more_tasks_in_larger_tables(spark, history):
     listed = spark.createDataFrame([("D1", 2)], "client STRING, m BIGINT")
     for ordered in (profiles.legacy_ranks(history, listed), profiles.device_profiles(history), profiles.sighting_gaps(history)):
         assert ", 37), REPARTITION_BY_NUM" in plan_of(ordered)
+
+
+def test_kpi_series_uses_more_tasks_for_larger_tables(spark, history):
+    plan = plan_of(kpis.kpi_series(history, history))
+    # Slices, days, spans of days, whole devices, and the roster.
+    assert plan.count(", 37), REPARTITION_BY_NUM") == 5
