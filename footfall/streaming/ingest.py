@@ -115,7 +115,7 @@ def report_newest_day(
 
 
 def _update_devices(power: DataFrame, epoch_id: int, tables: IngestTables) -> None:
-    samples = power.select("client", "time", "power", _day_number().alias("batch_id"))
+    samples = power.select("client", "time", "power")
     update_device_state(samples, tables.device_seconds, tables.device_slices, epoch_id=epoch_id)
 
 

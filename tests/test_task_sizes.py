@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from footfall.functions import ordering
 from footfall.operators import kpis, profiles
+from footfall.streaming.reports import current_profiles, update_device_state
 
 SIGHTINGS = "sniffer INT, client STRING, power INT, time BIGINT, batch_id BIGINT"
 
@@ -30,3 +32,15 @@ def test_kpi_series_uses_more_tasks_for_larger_tables(spark, history):
     plan = plan_of(kpis.kpi_series(history, history))
     # Slices, days, spans of days, whole devices, and the roster.
     assert plan.count(", 37), REPARTITION_BY_NUM") == 5
+
+
+def test_device_state_keeps_one_small_file_per_day(spark, tmp_path):
+    # Each batch holds samples of its own day and late ones of all earlier days.
+    rows = [(1, f"D{i}", -60, 86400 * day + i, batch) for batch in range(6) for day in range(batch + 1) for i in range(40)]
+    seconds, slices = str(tmp_path / "seconds"), str(tmp_path / "slices")
+    update_device_state(spark.createDataFrame(rows, SIGHTINGS).repartition(8), seconds, slices)
+    for table in (seconds, slices):
+        assert len(spark.read.parquet(table).inputFiles()) == 6
+    state = current_profiles(spark, slices)
+    assert state.count() == 40
+    assert state.where((F.col("samples") == 21) & (F.col("dwell") == 5 * 86400) & (F.col("max_gap") == 86400)).count() == 40
