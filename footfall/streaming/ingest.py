@@ -114,8 +114,10 @@ def report_newest_day(
     return rows.select("batch_day", "report_time", "tenant", *KPI_METRICS)
 
 
-def _update_devices(power: DataFrame, epoch_id: int, tables: IngestTables) -> None:
-    samples = power.select("client", "time", "power")
+def _update_devices(spark: SparkSession, epoch_id: int, tables: IngestTables) -> None:
+    # Reading back what was just stored is cheaper than converting the elements of all bodies again.
+    stored = read_or_empty(spark, tables.history, HISTORY_SCHEMA).where(F.col("epoch") == epoch_id)
+    samples = stored.select("client", "time", "power")
     update_device_state(samples, tables.device_seconds, tables.device_slices, epoch_id=epoch_id)
 
 
@@ -152,7 +154,7 @@ def ingest_batch(
         staged = spark.read.schema(ROSTER_SCHEMA).parquet(tables.roster_stage)
         rosters = f"{tables.roster_stage}-days"
         overwrite_partitions(staged.withColumn("epoch", F.lit(epoch_id).cast("long")), rosters, ["batch_day", "epoch"])
-        _update_devices(power, epoch_id, tables)
+        _update_devices(spark, epoch_id, tables)
         first_day, last_day = parsed.agg(F.min("batch_day"), F.max("batch_day")).first()
         if first_day is not None:
             whole = read_or_empty(spark, rosters, ROSTER_SCHEMA).where(F.col("batch_day") >= F.lit(first_day))
