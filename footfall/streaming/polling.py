@@ -35,15 +35,17 @@ def poll_due(
 ) -> None:
     """Poll the gateways that are due in round ``number`` and land their answers in ``<landing>/round=<number>``.
 
-    ``fleet`` holds (gateway_id, url, poll_seconds). After its n-th failure in a
-    row, a gateway misses 2^n - 1 polls, ``max_missed`` at most. A round that has
+    ``fleet`` holds (gateway_id, url, poll_seconds). A gateway with several rows,
+    as one where bodies wait to be fetched, is polled once for each. After its n-th
+    failure in a row, a gateway misses 2^n - 1 polls, ``max_missed`` at most; a round
+    in which any of its polls was answered is no failure. A round that has
     landed whole is not polled again; ``options`` go to ``poll_endpoints``.
     """
     spark = fleet.sparkSession
     target, failing = f"{landing}/round={number}", f"{landing.rstrip('/')}-failing"
     # Two folders take turns, so a repeated round finds the failures that it started from.
     before = read_or_empty(spark, f"{failing}/turn={(number - 1) % 2}", FAILING_SCHEMA)
-    every = fleet.select("gateway_id", _interval(tick_seconds).alias("_every"))
+    every = fleet.groupBy("gateway_id").agg(F.min(_interval(tick_seconds)).alias("_every"))
     if not path_exists(spark, f"{target}/_SUCCESS"):
         due = fleet.where(F.lit(number) % _interval(tick_seconds) == 0)
         if max_missed > 0:
@@ -51,7 +53,7 @@ def poll_due(
         poll_endpoints(due, **options).write.mode("overwrite").parquet(target)
     if max_missed < 1:
         return
-    answers = spark.read.schema(POLL_SCHEMA).parquet(target).select("gateway_id", "ok")
+    answers = spark.read.schema(POLL_SCHEMA).parquet(target).groupBy("gateway_id").agg(F.bool_or("ok").alias("ok"))
     failures = F.coalesce("failures", F.lit(0)) + 1
     missed = F.least(F.lit(max_missed), F.pow(F.lit(2), F.least(failures, F.lit(30))) - 1)
     failed = (

@@ -103,3 +103,16 @@ def test_failing_gateways_are_polled_less_and_less(spark, tmp_path):
     for r in landed_polls(spark, f"{tmp_path}/landing").orderBy("round").collect():
         rounds[r["gateway_id"]].append(r["round"])
     assert rounds == {1: list(range(12)), 2: [0, 2, 6, 10], 3: [0, 3, 6, 9]}
+
+
+def test_a_gateway_with_waiting_bodies_is_polled_for_each_in_one_round(spark, tmp_path):
+    # Made-up answers; the second gateway fails once and answers once, the third fails twice.
+    rows = [(1, "data:,a"), (1, "data:,b"), (2, "data:"), (2, "data:,c"), (3, "data:"), (3, "data:")]
+    fleet = spark.createDataFrame([(*r, 1) for r in rows], "gateway_id BIGINT, url STRING, poll_seconds INT")
+    for number in (0, 1):
+        poll_due(fleet, f"{tmp_path}/landing", number, tick_seconds=1, retries=0, schemes=("data:",))
+    polls = landed_polls(spark, f"{tmp_path}/landing")
+    answered = sorted((r["round"], r["gateway_id"], r["body"]) for r in polls.where("ok").collect())
+    assert answered == [(n, i, body) for n in (0, 1) for i, body in ((1, "a"), (1, "b"), (2, "c"))]
+    assert [r["round"] for r in polls.where("gateway_id = 3").collect()] == [0, 0]
+    assert spark.read.parquet(f"{tmp_path}/landing-failing/turn=1").count() == 1
