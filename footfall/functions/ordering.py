@@ -26,6 +26,8 @@ from footfall.config import DEFAULT_SLICE_SECONDS
 
 #: Rows of a stored table for each task that orders them.
 ROWS_PER_TASK = 500_000
+#: Listed devices that every task may hold a copy of.
+FEW_DEVICES = 100_000
 
 
 def time_slice(time: str, slice_seconds: int) -> Column:
@@ -42,6 +44,17 @@ def deal(df: DataFrame, tasks: int | None, keys: Sequence[str]) -> DataFrame:
     return df.repartition(tasks, *keys) if tasks else df
 
 
+def look_up(samples: DataFrame, listed: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join samples to a list of devices while only the list is held in memory.
+
+    Spark would sort both sides of a join with a longer list, which takes memory
+    for every sample of a task. A short list is copied to all tasks, so the
+    samples stay where they are; a longer one is dealt by its keys.
+    """
+    few = listed.limit(FEW_DEVICES + 1).count() <= FEW_DEVICES
+    return samples.join(listed.hint("broadcast" if few else "shuffle_hash"), list(keys), how)
+
+
 def _sliced(df: DataFrame, time: str, slice_seconds: int) -> DataFrame:
     return df if "_slice" in df.columns else df.withColumn("_slice", time_slice(time, slice_seconds))
 

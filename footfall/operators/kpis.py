@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.config import DEFAULT_SLICE_SECONDS, DEFAULT_THRESHOLDS, SECONDS_PER_DAY, Thresholds
-from footfall.functions.ordering import STRETCH_COLUMNS, deal, merge_stretches, ordering_tasks, time_slice
+from footfall.functions.ordering import STRETCH_COLUMNS, deal, look_up, merge_stretches, ordering_tasks, time_slice
 from footfall.operators.profiles import device_profiles, legacy_max_gap, legacy_ranks, usable
 
 KPI_METRICS = [
@@ -241,13 +241,8 @@ def legacy_batch_gaps(history: DataFrame, listed: DataFrame, slice_seconds: int
     samples stored up to that batch.
     """
     once = listed.where(F.col("client").isNotNull() & (F.col("_rows") == 1)).select("client", "batch_id")
-    seen = (
-        usable(history)
-        .select("client", "time", F.col("batch_id").alias("_stored"))
-        .join(once, "client")
-        .where(F.col("_stored") <= F.col("batch_id"))
-        .drop("_stored")
-    )
+    stored = usable(history).select("client", "time", F.col("batch_id").alias("_stored"))
+    seen = look_up(stored, once, ["client"]).where(F.col("_stored") <= F.col("batch_id")).drop("_stored")
     tasks = ordering_tasks(seen)
     ranks = legacy_ranks(seen, once.withColumn("m", F.lit(1)), ["batch_id"], slice_seconds, tasks)
     return legacy_max_gap(ranks, ["batch_id"], tasks)
@@ -329,7 +324,7 @@ def snapshot_profiles(
         raise ValueError(f"gap_mode must be one of {GAP_MODES}")
     listed = roster_counts(roster_batch, []).where(F.col("client").isNotNull())
     tasks = ordering_tasks(history_upto)
-    seen = history_upto.join(listed.select("client"), "client", "left_semi")
+    seen = look_up(history_upto, listed.select("client"), ["client"], "left_semi")
     profiles = device_profiles(seen, slice_seconds, tasks)
     if gap_mode == "pair_count":
         ranks = legacy_ranks(history_upto, listed.withColumnRenamed("_rows", "m"), None, slice_seconds, tasks)

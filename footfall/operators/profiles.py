@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.config import DEFAULT_SLICE_SECONDS
-from footfall.functions.ordering import deal, longest_gap, order_in_time, ordering_tasks, time_slice
+from footfall.functions.ordering import deal, longest_gap, look_up, order_in_time, ordering_tasks, time_slice
 
 PROFILE_COLUMNS = ["client", "samples", "first_time", "last_time", "dwell", "avg_power", "max_gap"]
 
@@ -136,11 +136,8 @@ def legacy_ranks(
     """
     keys = list(keys or [])
     tasks = tasks or ordering_tasks(history)
-    seen = (
-        usable(history)
-        .select(*keys, "client", "time", time_slice("time", slice_seconds).alias("_slice"))
-        .join(listed.select(*keys, "client", "m"), [*keys, "client"])
-    )
+    sliced = usable(history).select(*keys, "client", "time", time_slice("time", slice_seconds).alias("_slice"))
+    seen = look_up(sliced, listed.select(*keys, "client", "m"), [*keys, "client"])
     per_second = (
         deal(seen, tasks, [*keys, "client", "_slice"])
         .groupBy(*keys, "client", "_slice", "time")

@@ -44,3 +44,17 @@ def test_device_state_keeps_one_small_file_per_day(spark, tmp_path):
     state = current_profiles(spark, slices)
     assert state.count() == 40
     assert state.where((F.col("samples") == 21) & (F.col("dwell") == 5 * 86400) & (F.col("max_gap") == 86400)).count() == 40
+
+
+def test_samples_are_not_sorted_to_find_listed_devices(spark, history, monkeypatch):
+    roster = history.where("client <> 'D3'")
+    plans = {}
+    for few in (100, 1):
+        monkeypatch.setattr(ordering, "FEW_DEVICES", few)
+        report = kpis.kpi_snapshot(roster, history, 3, gap_mode="pair_count", report_time=0)
+        series = kpis.kpi_series(roster, history, only_requested=True, report_time=0)
+        plans[few] = ordering.look_up(history, roster.select("client").distinct(), ["client"], "left_semi")
+        assert plans[few].count() == history.where("client <> 'D3'").count()
+        plans[few, "rows"] = [*report.collect(), *series.orderBy("batch_id").collect()]
+    assert "BroadcastHashJoin" in plan_of(plans[100]) and "ShuffledHashJoin" in plan_of(plans[1])
+    assert plans[100, "rows"] == plans[1, "rows"]
