@@ -157,7 +157,7 @@ def batch_profiles(
     tasks = ordering_tasks(history)
     h = usable(history).select("client", "time", "power", "batch_id")
     if only_requested:
-        h = h.join(requests.select("client").distinct(), "client", "left_semi")
+        h = look_up(h, requests.select("client").distinct(), ["client"], "left_semi")
     return profiles_at(device_versions(h, slice_seconds, tasks), requests, tasks)
 
 

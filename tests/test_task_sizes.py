@@ -58,3 +58,11 @@ def test_samples_are_not_sorted_to_find_listed_devices(spark, history, monkeypat
         plans[few, "rows"] = [*report.collect(), *series.orderBy("batch_id").collect()]
     assert "BroadcastHashJoin" in plan_of(plans[100]) and "ShuffledHashJoin" in plan_of(plans[1])
     assert plans[100, "rows"] == plans[1, "rows"]
+
+
+def test_profiles_of_many_requested_devices_sort_no_samples_to_find_them(spark, history, monkeypatch):
+    monkeypatch.setattr(ordering, "FEW_DEVICES", 1)
+    requests = history.select("client", "batch_id").where("client <> 'D3'").distinct()
+    found = kpis.batch_profiles(history, requests, only_requested=True)
+    assert "ShuffledHashJoin" in plan_of(found)
+    assert found.where("samples > 0").count() == requests.count()
