@@ -8,12 +8,12 @@ Each micro-batch is handled in one ``foreachBatch`` call, in this order:
 3. store the power elements in the history table, partitioned by batch day and
    micro-batch, replacing only those partitions (a retried micro-batch
    replaces its own rows);
-4. merge them into the device state, which holds what is known of each device
-   per slice of time;
-5. stage the client elements (the roster) and report their batch day from the
-   device state, without reading the history. Only where bodies are late, or
-   several days arrive at once, are their days and all later ones reported from
-   the history of days up to each;
+4. stage the client elements (the roster);
+5. report their batch day from the device state, which holds what is known of
+   each device per slice of time, and into which all samples are merged that were
+   stored since it was last needed. Only where bodies are late, or several days
+   arrive at once, are their days and all later ones reported from the history of
+   days up to each, which leaves the device state for later;
 6. replace the report rows of those days (a retry writes nothing twice; a
    failed write fails the micro-batch), and add the days that a relational
    report table doesn't hold yet;
@@ -24,6 +24,7 @@ A day without roster elements stores its samples but writes no KPI row.
 
 from __future__ import annotations
 
+import datetime
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,6 +55,7 @@ KPI_SINK_SCHEMA = (
     "bounced BIGINT, deep_visits BIGINT, high_activity BIGINT, mid_activity BIGINT, "
     "low_activity BIGINT, dormant BIGINT"
 )
+_MERGES_SCHEMA = "through BIGINT"
 
 
 @dataclass(frozen=True)
@@ -70,11 +72,15 @@ class IngestTables:
 
     @property
     def device_seconds(self) -> str:
-        return f"{self.history}-device-seconds"
+        return f"{self.history}-devices/seconds"
 
     @property
     def device_slices(self) -> str:
-        return f"{self.history}-device-slices"
+        return f"{self.history}-devices/slices"
+
+    @property
+    def device_merges(self) -> str:
+        return f"{self.history}-devices/merges"
 
 
 def batch_day(fetched_at: str = "fetched_at"):
@@ -92,9 +98,17 @@ def report_days(
     th: Thresholds = DEFAULT_THRESHOLDS,
     tenant: str = "test",
     slice_seconds: int = DEFAULT_SLICE_SECONDS,
+    first_day: datetime.date | None = None,
 ) -> DataFrame:
-    """KPI rows per batch day of ``roster`` against ``history`` rows of days up to it."""
+    """KPI rows per batch day of ``roster`` against ``history`` rows of days up to it.
+
+    ``first_day``: no roster day is earlier. Then all history up to it counts as
+    stored on that day, so devices aren't summarised for days that nobody asks for.
+    """
     r = roster.withColumn("batch_id", _day_number())
+    if first_day:
+        older = F.col("batch_day") < F.lit(first_day)
+        history = history.withColumn("batch_day", F.when(older, F.lit(first_day)).otherwise(F.col("batch_day")))
     h = history.withColumn("batch_id", _day_number())
     profiled = batch_profiles(h, roster_counts(r, ["batch_id"]), slice_seconds, only_requested=True)
     rows = kpi_report(profiled, ["batch_id"], th, tenant)
@@ -114,11 +128,24 @@ def report_newest_day(
     return rows.select("batch_day", "report_time", "tenant", *KPI_METRICS)
 
 
-def _update_devices(spark: SparkSession, epoch_id: int, tables: IngestTables) -> None:
-    # Reading back what was just stored is cheaper than converting the elements of all bodies again.
-    stored = read_or_empty(spark, tables.history, HISTORY_SCHEMA).where(F.col("epoch") == epoch_id)
-    samples = stored.select("client", "time", "power")
-    update_device_state(samples, tables.device_seconds, tables.device_slices, epoch_id=epoch_id)
+def merge_stored_samples(spark: SparkSession, tables: IngestTables) -> None:
+    """Merge the samples of all micro-batches stored since the last merge into the device state, in one go.
+
+    A merge counts once its line is written, which happens last. Until then, the
+    next attempt covers at least the same micro-batches under the same number, so
+    it replaces all that a failed one left.
+    """
+    merged = read_or_empty(spark, tables.device_merges, _MERGES_SCHEMA).agg(F.max("through")).first()[0]
+    first = 0 if merged is None else merged + 1
+    # Reading back what was stored is cheaper than converting the elements of all bodies again.
+    pending = streamed_table(spark, tables.history, HISTORY_SCHEMA).where(F.col("epoch") >= first)
+    last = pending.agg(F.max("epoch")).first()[0]
+    if last is None:
+        return
+    samples = pending.select("client", "time", "power")
+    update_device_state(samples, tables.device_seconds, tables.device_slices, epoch_id=first)
+    line = spark.createDataFrame([(last,)], _MERGES_SCHEMA)
+    line.coalesce(1).write.mode("append").parquet(tables.device_merges)
 
 
 def ingest_batch(
@@ -154,7 +181,6 @@ def ingest_batch(
         staged = spark.read.schema(ROSTER_SCHEMA).parquet(tables.roster_stage)
         rosters = f"{tables.roster_stage}-days"
         overwrite_partitions(staged.withColumn("epoch", F.lit(epoch_id).cast("long")), rosters, ["batch_day", "epoch"])
-        _update_devices(spark, epoch_id, tables)
         first_day, last_day = parsed.agg(F.min("batch_day"), F.max("batch_day")).first()
         if first_day is not None:
             whole = read_or_empty(spark, rosters, ROSTER_SCHEMA).where(F.col("batch_day") >= F.lit(first_day))
@@ -162,12 +188,13 @@ def ingest_batch(
             # Days are folder names, so this opens no column of the history.
             later = history.where((F.col("batch_day") > F.lit(first_day)) & (F.col("epoch") < epoch_id))
             if first_day == last_day and later.isEmpty():
+                merge_stored_samples(spark, tables)
                 listed = whole.select("client").distinct()
                 slices = read_or_empty(spark, tables.device_slices, SLICES_SCHEMA).join(listed, "client", "left_semi")
                 rows = report_newest_day(whole, profiles_from_slices(slices), th, tenant)
             else:
                 # What arrives late changes the rows of its day and of all later ones.
-                rows = report_days(whole, history, th, tenant)
+                rows = report_days(whole, history, th, tenant, first_day=first_day)
             overwrite_partitions(rows, tables.kpi_sink, ["batch_day"])
             if tables.published:
                 reported = spark.read.schema(KPI_SINK_SCHEMA).parquet(tables.kpi_sink)

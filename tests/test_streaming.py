@@ -80,6 +80,43 @@ def test_days_in_order_are_reported_from_device_state_and_published_once(spark,
         spark.sql(f"DROP TABLE {table}")
 
 
+@pytest.mark.parametrize("groups, merges", [([(1, 2), (3,), (4,)], 2), ([(1,), (2, 3, 4)], 1)])
+def test_device_state_is_merged_only_when_it_is_read(spark, tmp_path, monkeypatch, groups, merges):
+    root, calls = str(tmp_path), []
+    tables = streams._ingest_tables(root, with_report=True)
+
+    def counted(*args, **kwargs):
+        calls.append(args)
+        reports.update_device_state(*args, **kwargs)
+
+    monkeypatch.setattr(ingest, "update_device_state", counted)
+    for epoch, days in enumerate(groups):
+        ingest.ingest_batch(_payloads(spark).drop("day").where(F.col("payload_id").isin(*days)), epoch, tables)
+    assert _tuples(spark, root) == EXPECTED
+    assert len(calls) == merges
+
+
+def test_a_failed_merge_of_device_state_is_replaced(spark, tmp_path, monkeypatch):
+    root = str(tmp_path)
+    tables = streams._ingest_tables(root, with_report=True)
+    payloads = _payloads(spark).drop("day")
+
+    def broken(*args, **kwargs):
+        reports.update_device_state(*args, **kwargs)
+        raise OSError("stopped before the merge was noted")
+
+    ingest.ingest_batch(payloads.where("payload_id IN (1, 2)"), 0, tables)
+    with monkeypatch.context() as patch:
+        patch.setattr(ingest, "update_device_state", broken)
+        with pytest.raises(OSError):
+            ingest.merge_stored_samples(spark, tables)
+    ingest.ingest_batch(payloads.where("payload_id IN (3, 4)"), 1, tables)
+    for _ in range(2):
+        ingest.merge_stored_samples(spark, tables)
+        (device,) = reports.current_profiles(spark, tables.device_slices).collect()
+        assert (device["samples"], device["dwell"], device["max_gap"]) == (4, 5100, 2500)
+
+
 def test_restart_and_replay(spark, tmp_path):
     root = str(tmp_path)
     payloads = _payloads(spark)
