@@ -66,3 +66,12 @@ def test_profiles_of_many_requested_devices_sort_no_samples_to_find_them(spark,
     found = kpis.batch_profiles(history, requests, only_requested=True)
     assert "ShuffledHashJoin" in plan_of(found)
     assert found.where("samples > 0").count() == requests.count()
+
+
+def test_copies_of_a_device_that_is_listed_often_are_spread_over_tasks(spark, history):
+    listed = [(1, client, -60, 0, 3) for client, times in (("D1", 2500), ("unheard", 2), (None, 3)) for _ in range(times)]
+    joined = profiles.roster_history_join(spark.createDataFrame(listed, SIGHTINGS), history.coalesce(1))
+    tasks = joined.groupBy("client", F.spark_partition_id().alias("task")).count().collect()
+    copies = [r["count"] for r in tasks if r["client"] == "D1"]
+    assert sum(copies) == 30 * 2500 and max(copies) <= 3 * profiles.COPIES_AT_ONCE
+    assert sum(r["count"] for r in tasks if r["client"] is None) == 5
